@@ -1,6 +1,6 @@
 """Column expressions shared by the builders and reports."""
 
-from starmart.functions.expressions import (  # noqa: F401
+from starmart.functions.expressions import (
     date_month,
     date_year,
     exact_mean,
@@ -11,3 +11,15 @@ from starmart.functions.expressions import (  # noqa: F401
     rating_sales_relation,
     sort_key,
 )
+
+__all__ = [
+    "date_month",
+    "date_year",
+    "exact_mean",
+    "full_name",
+    "money",
+    "nulls_last",
+    "rating_band",
+    "rating_sales_relation",
+    "sort_key",
+]

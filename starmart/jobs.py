@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import analytics as A
+from starmart.plans import batches as B
 from starmart.plans import reports as R
+from starmart.plans import staging as S
 from starmart.plans.star import star_for
 from starmart.sources.tables import read_raw
 
@@ -139,3 +142,85 @@ def store_avg_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_avg_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.supplier_avg_price(_star(spark, source_dir))
+
+
+# ------------------------------------------------------------------ staging analyses
+
+def staging_smoke_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staging_smoke_preview(read_raw(spark, source_dir))
+
+
+def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staging_profile(read_raw(spark, source_dir))
+
+
+def duplicate_sale_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.duplicate_sale_records(read_raw(spark, source_dir))
+
+
+def customer_email_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.customer_email_conflicts(read_raw(spark, source_dir))
+
+
+# ------------------------------------------------------------------ a new batch against staging
+
+
+def late_sales_in_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.late_sales_in_batch(read_raw(spark, source_dir), read_raw(spark, source_dir, "raw_data_delta"))
+
+
+def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.customer_attribute_changes(
+        read_raw(spark, source_dir), read_raw(spark, source_dir, "raw_data_delta")
+    )
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_country(read_raw(spark, source_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_monthly_active_customers(read_raw(spark, source_dir))
+
+
+def approx_check_quantiles_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_check_quantiles_by_store(read_raw(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_top_products(read_raw(spark, source_dir))
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_pair_affinity(read_raw(spark, source_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.category_monthly_revenue(_star(spark, source_dir))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.cumulative_monthly_revenue(_star(spark, source_dir))
+
+
+def customer_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_country_revenue(_star(spark, source_dir))
+
+
+def seller_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.seller_sales(_star(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_rfm(_star(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_segments(_star(spark, source_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.monthly_revenue_forecast(_star(spark, source_dir))
