@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
+from starmart.plans import ingest as I
 from starmart.plans import reports as R
 from starmart.plans import staging as S
 from starmart.plans.star import star_for
-from starmart.sources.tables import read_raw
+from starmart.session import new_work_dir
+from starmart.sources.tables import read_raw, read_table
 
 
 def _star(spark: SparkSession, source_dir: str):
@@ -224,3 +226,40 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.monthly_revenue_forecast(_star(spark, source_dir))
+
+
+# ------------------------------------------------------------------ delivered CSV files
+
+
+def _csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "csv_lines")
+
+
+def csv_load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered files into a fresh staging table; rejected files add no rows."""
+    staged, _ = I.load_staging(_csv_lines(spark, source_dir), new_work_dir(spark, "staging"))
+    return staged
+
+
+def csv_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bad record with its first line and first reason; the raw text is stored too."""
+    target = new_work_dir(spark, "quarantine")
+    I.quarantine(_csv_lines(spark, source_dir)).write.parquet(target)
+    return spark.read.parquet(target).select("file_name", "line_no", "column_name", "reason")
+
+
+def csv_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.type_violations(_csv_lines(spark, source_dir))
+
+
+def csv_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.file_report(_csv_lines(spark, source_dir))
+
+
+def staging_truncate_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the same files twice into one staging table; it ends as after one load."""
+    root = new_work_dir(spark, "staging")
+    lines = _csv_lines(spark, source_dir)
+    I.load_staging(lines, root)
+    staged, _ = I.load_staging(lines, root)
+    return staged
