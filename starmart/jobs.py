@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
+from starmart.plans import checks as C
 from starmart.plans import ingest as I
 from starmart.plans import reports as R
 from starmart.plans import staging as S
@@ -263,3 +264,22 @@ def staging_truncate_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     I.load_staging(lines, root)
     staged, _ = I.load_staging(lines, root)
     return staged
+
+
+# ------------------------------------------------------------------ integrity checks of the star
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.primary_key_check(_star(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.foreign_key_check(_star(spark, source_dir))
+
+
+def star_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.reconciliation(read_raw(spark, source_dir), _star(spark, source_dir))
+
+
+def null_key_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.null_key_impact(_star(spark, source_dir))
