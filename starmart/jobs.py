@@ -16,7 +16,9 @@ from starmart.plans import batches as B
 from starmart.plans import checks as C
 from starmart.plans import ingest as I
 from starmart.plans import reports as R
+from starmart.plans import report_store as RS
 from starmart.plans import staging as S
+from starmart.plans import warehouse as W
 from starmart.plans.star import star_for
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_raw, read_table
@@ -283,3 +285,50 @@ def star_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_key_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.null_key_impact(_star(spark, source_dir))
+
+
+# ------------------------------------------------------------------ the warehouse run and its stores
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the star from staging; rows of each stored table."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.build_star(read_raw(spark, source_dir), source=source_dir)
+    return house.audit()
+
+
+def report_suite_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the twelve reports from the stored star and store them; rows of each."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.publish_reports(_star(spark, source_dir), source=source_dir)
+    return house.audit()
+
+
+def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered files to staging, star and reports; rows of the 19 stored tables."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return house.run(lines=_csv_lines(spark, source_dir), source=source_dir)
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star and reports stored from the staging table; rows of the 19 stored tables."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return house.run(stages=("star", "reports"), staging=read_raw(spark, source_dir), source=source_dir)
+
+
+def sorted_report_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the twelve reports sorted; per report, whether storage order follows its key."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.publish_reports(_star(spark, source_dir), source=source_dir)
+    return W.sorted_storage(spark, house.folder("reports"))
+
+
+def conform_report_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the twelve reports that the non-nullable, unsigned report store refuses."""
+    return RS.type_violations(RS.build_reports(_star(spark, source_dir)))
+
+
+def report_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The consistency laws between staging, star and reports, each with whether it holds."""
+    star = _star(spark, source_dir)
+    return W.invariants(read_raw(spark, source_dir), star, RS.build_reports(star))

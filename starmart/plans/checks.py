@@ -141,3 +141,32 @@ def null_key_impact(star: Star) -> DataFrame:
         F.coalesce("facts_without_key", F.lit(0)).cast("long").alias("facts_without_key"),
         "revenue_without_key",
     )
+
+
+def dense_keys(star: Star) -> DataFrame:
+    """Per star table: whether its keys run 1..N without gaps, repeats or NULLs."""
+    rows = []
+    for table, key in STAR_KEYS.items():
+        rows.append(
+            star[table]
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count_distinct(key).alias("d"),
+                F.min(key).alias("lo"),
+                F.max(key).alias("hi"),
+                F.count(key).alias("present"),
+            )
+            .select(
+                F.lit(table).alias("table_name"),
+                (
+                    (F.col("n") == 0)
+                    | (
+                        (F.col("present") == F.col("n"))
+                        & (F.col("d") == F.col("n"))
+                        & (F.col("lo") == 1)
+                        & (F.col("hi") == F.col("n"))
+                    )
+                ).alias("dense"),
+            )
+        )
+    return _union(rows)
