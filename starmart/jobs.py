@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
 from starmart.plans import checks as C
+from starmart.plans import incremental as INC
 from starmart.plans import ingest as I
 from starmart.plans import reports as R
 from starmart.plans import report_store as RS
 from starmart.plans import staging as S
 from starmart.plans import warehouse as W
-from starmart.plans.star import star_for
+from starmart.plans.star import star_folder_for, star_for
+from starmart.schemas import STAR_TABLES
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_raw, read_table
 
@@ -332,3 +334,15 @@ def report_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """The consistency laws between staging, star and reports, each with whether it holds."""
     star = _star(spark, source_dir)
     return W.invariants(read_raw(spark, source_dir), star, RS.build_reports(star))
+
+
+# ------------------------------------------------------------------ growing the star
+
+
+def incremental_star_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the new batch into the stored star; the merged customers, new rows flagged."""
+    base = star_folder_for(spark, source_dir)
+    star = INC.AppendOnlyStar(spark, new_work_dir(spark, "incremental"))
+    star.seed({t: f"{base}/{t}" for t in STAR_TABLES})
+    star.merge(read_raw(spark, source_dir, "raw_data_delta"))
+    return star.table("dim_customer", flag_added=True)

@@ -214,6 +214,7 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # One stored star per staging input and session work folder.
 
 _STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+_FOLDERS: dict[tuple[str, str], str] = {}
 
 
 def _fingerprint(path: str) -> str:
@@ -251,4 +252,12 @@ def star_for(spark: SparkSession, source_dir: str, table: str = "raw_data") -> d
             "overwrite"
         ).parquet(manifest)
     _STARS[key] = star
+    _FOLDERS[key] = folder
     return star
+
+
+def star_folder_for(spark: SparkSession, source_dir: str, table: str = "raw_data") -> str:
+    """Folder of the stored star built from ``<source_dir>/<table>.parquet`` (built if needed)."""
+    star_for(spark, source_dir, table)
+    src = f"{source_dir.rstrip('/')}/{table}.parquet"
+    return _FOLDERS[(work_root(spark), _fingerprint(src))]
