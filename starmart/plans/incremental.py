@@ -7,7 +7,8 @@ together with the batch's identity.  Existing parts are never rewritten, so
 existing keys and rows cannot change, the work grows with the batch rather
 than with the star, and a merge stopped before its manifest entry leaves the
 star as it was.  A batch already named in the manifest is skipped, so applying
-the same batch again is a no-op.
+the same batch again is a no-op.  A star may also start empty and grow from
+its first batch.
 
 New dimension members are the batch's natural keys absent from the dimension
 (emails compared NULL-safe, so a NULL email adds a row only when none exists;
@@ -35,7 +36,7 @@ from starmart.plans.star import (
     fact_rows,
 )
 from starmart.functions.expressions import nulls_last
-from starmart.schemas import STAR_KEYS, STAR_TABLES
+from starmart.schemas import STAR_DDL, STAR_KEYS, STAR_TABLES, schema_of
 from starmart.session import path_exists
 
 BASE = "base"
@@ -105,6 +106,9 @@ class AppendOnlyStar:
             frames.append(self.spark.read.parquet(*base).withColumn("added", F.lit(False)))
         if later:
             frames.append(self.spark.read.parquet(*later).withColumn("added", F.lit(True)))
+        if not frames:
+            empty = self.spark.createDataFrame([], schema_of(STAR_DDL[name]))
+            return empty.withColumn("added", F.lit(False)) if flag_added else empty
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f)

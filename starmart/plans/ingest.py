@@ -123,10 +123,14 @@ def checked_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(checked: DataFrame) -> DataFrame:
-    """The 47 staging columns of checked records, in the staging table's order and types."""
+def typed_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 47 staging columns of checked records, in the staging table's order and types.
+
+    ``keep`` names record columns (such as ``received_at``) carried after them.
+    """
     return checked.select(
-        *[typed_value(F.col("v")[i], t).cast(t).alias(c) for i, (c, t, _) in enumerate(RAW_COLUMNS)]
+        *[typed_value(F.col("v")[i], t).cast(t).alias(c) for i, (c, t, _) in enumerate(RAW_COLUMNS)],
+        *keep,
     )
 
 
