@@ -91,12 +91,40 @@ def failure_reason(v: Column, type_name: str, limit: int | None) -> Column:
     )
 
 
+def _column_checks() -> Column:
+    """The declared columns as an array of (column_name, type, limit), in table order."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(t).alias("type"),
+                F.lit(limit).cast("int").alias("limit"),
+            )
+            for c, t, limit in RAW_COLUMNS
+        ]
+    )
+
+
+def _reason_for(v: Column, spec: Column) -> Column:
+    """Why value ``v`` breaks the column ``spec`` describes, or NULL when it passes."""
+    reason = F.when(
+        (spec["type"] == "string") & (F.length(v) > spec["limit"]), F.lit("too_long")
+    )
+    for type_name in sorted({t for _, t, _ in RAW_COLUMNS if t != "string"}):
+        reason = reason.when(spec["type"] == type_name, failure_reason(v, type_name, None))
+    return reason
+
+
 def checked_records(lines: DataFrame) -> DataFrame:
     """Every data record with its raw fields, field count and per-column failures.
 
     Columns: file_name, received_at, line_no, text, n_fields, v (47 values or
     NULL when the count is wrong), failures (array of (column_name, reason) in
     column order), bad.
+
+    The checks walk the field array once with ``zip_with``: the split fields
+    appear once in the expression, so when a filter on ``bad`` is pushed below
+    this projection the split is not repeated per column.
     """
     recs = csv_records(lines).where(~F.col("is_header"))
     tokens = split_fields(F.col("text"))
@@ -108,15 +136,16 @@ def checked_records(lines: DataFrame) -> DataFrame:
         F.size(tokens).alias("n_fields"),
         F.when(F.size(tokens) == N_FIELDS, F.transform(tokens, field_value)).alias("v"),
     )
-    checks = [
-        F.when(
-            failure_reason(F.col("v")[i], t, limit).isNotNull(),
-            F.struct(F.lit(c).alias("column_name"), failure_reason(F.col("v")[i], t, limit).alias("reason")),
-        )
-        for i, (c, t, limit) in enumerate(RAW_COLUMNS)
-    ]
+    checks = F.zip_with(
+        F.col("v"),
+        _column_checks(),
+        lambda v, spec: F.when(
+            _reason_for(v, spec).isNotNull(),
+            F.struct(spec["column_name"].alias("column_name"), _reason_for(v, spec).alias("reason")),
+        ),
+    )
     failures = F.when(
-        F.col("v").isNotNull(), F.filter(F.array(*checks), lambda x: x.isNotNull())
+        F.col("v").isNotNull(), F.filter(checks, lambda x: x.isNotNull())
     ).otherwise(F.array().cast("array<struct<column_name:string,reason:string>>"))
     return with_fields.withColumn("failures", failures).withColumn(
         "bad", (F.col("n_fields") != N_FIELDS) | (F.size("failures") > 0)
