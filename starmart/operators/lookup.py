@@ -31,13 +31,14 @@ def all_present(cols: list[str]):
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def _key_bytes(dim: DataFrame, cols: list[str]) -> int:
+def _rows_and_bytes(dim: DataFrame, cols: list[str]) -> tuple[int, int]:
+    """Row count and an estimate of the bytes of ``cols``, in one pass."""
     sizes = [
         F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
         for c in cols
     ]
-    total = dim.agg(F.sum(sum(sizes[1:], sizes[0])).alias("b")).first()["b"]
-    return int(total or 0)
+    row = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(sizes[1:], sizes[0])).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
 
 
 def lookup_key(
@@ -59,8 +60,8 @@ def lookup_key(
     cond = [big[b] == F.col(n) for (b, _), n in zip(pairs, names)]
     out_cols = [big[c] for c in big.columns] + [F.col(key_col)]
 
-    rows = slim.count()
-    if rows <= max_broadcast_rows and _key_bytes(slim, [key_col, *names]) <= max_broadcast_bytes:
+    rows, size = _rows_and_bytes(slim, [key_col, *names])
+    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
         return big.join(F.broadcast(slim), cond, "left").select(*out_cols)
 
     big_keys = [b for b, _ in pairs]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -194,12 +195,19 @@ def write_star(raw: DataFrame, target: str, **lookup_opts) -> dict[str, DataFram
     dimensions, as a database-backed star would.
     """
     spark = raw.sparkSession
-    dims: dict[str, DataFrame] = {}
-    for dim in DIMENSIONS.values():
+
+    def store(dim: Dimension) -> None:
         _conform(build_dimension(raw, dim), dim.name).write.mode("overwrite").parquet(
             f"{target}/{dim.name}"
         )
-        dims[dim.name] = spark.read.parquet(f"{target}/{dim.name}")
+
+    # The dimensions are independent and each is far smaller than the fact:
+    # submitting their jobs together keeps the cluster busy instead of running
+    # five short, narrow builds one after another.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        for done in [pool.submit(store, dim) for dim in DIMENSIONS.values()]:
+            done.result()
+    dims = {name: spark.read.parquet(f"{target}/{name}") for name in DIMENSIONS}
     _conform(build_fact(raw, dims, **lookup_opts), "fact_sales").write.mode("overwrite").parquet(
         f"{target}/fact_sales"
     )
