@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,9 +125,9 @@ class AppendOnlyStar:
             return False
         current = self.star()
         folder = f"{self.root}/batch-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-        new_parts: list[tuple[str, str, str]] = []
-        merged: dict[str, DataFrame] = {}
-        for name, dim in DIMENSIONS.items():
+
+        def add_members(name: str) -> str:
+            dim = DIMENSIONS[name]
             existing = current[name]
             natural = _natural_pairs(name)
             members = dimension_members(batch, dim)
@@ -141,8 +142,17 @@ class AppendOnlyStar:
             )
             target = f"{folder}/{name}"
             _conform(numbered, name).write.parquet(target)
-            new_parts.append((name, target, batch_id))
-            merged[name] = existing.unionByName(self.spark.read.parquet(target))
+            return target
+
+        # The five dimensions are independent: their jobs run together.
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            targets = {name: pool.submit(add_members, name) for name in DIMENSIONS}
+            targets = {name: f.result() for name, f in targets.items()}
+        new_parts = [(name, targets[name], batch_id) for name in DIMENSIONS]
+        merged = {
+            name: current[name].unionByName(self.spark.read.parquet(targets[name]))
+            for name in DIMENSIONS
+        }
         top_fact = current["fact_sales"].agg(F.max(STAR_KEYS["fact_sales"])).first()[0] or 0
         facts = number_rows(fact_rows(batch, merged), nulls_last(*FACT_ORDER), "fact_id").withColumn(
             "fact_id", F.col("fact_id") + F.lit(top_fact)
