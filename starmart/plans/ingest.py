@@ -179,9 +179,12 @@ def staging_rows(lines: DataFrame) -> DataFrame:
     return typed_rows(loadable_records(checked_records(lines)))
 
 
-def file_report(lines: DataFrame) -> DataFrame:
-    """Per delivered file: arrival time, data records, bad records and whether it loads."""
-    checked = checked_records(lines)
+def file_report(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Per delivered file: arrival time, data records, bad records and whether it loads.
+
+    ``checked`` may pass ``checked_records(lines)`` already computed, to parse once.
+    """
+    checked = checked_records(lines) if checked is None else checked
     counts = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("bad").cast("long")).alias("bad_records")
     )
