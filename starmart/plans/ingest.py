@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.schemas import RAW_COLUMNS
-from starmart.sources.csv_text import csv_records, field_value, file_list, split_fields
+from starmart.sources.csv_text import csv_records, field_value, file_list, files_fit_one_chunk, split_fields
 from starmart.sources.versioned import VersionedTable
 
 N_FIELDS = len(RAW_COLUMNS)
@@ -163,20 +163,27 @@ def typed_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def loadable_records(checked: DataFrame) -> DataFrame:
+def loadable_records(checked: DataFrame, small_files: bool = False) -> DataFrame:
     """Records of files without a single bad record.
 
-    The window reuses the clustering by file of the record assembly: no shuffle.
+    By default the verdict is one row per file (an aggregate with map-side
+    combine) joined back on the file name, so no task has to hold a whole
+    file.  With ``small_files`` (every file known to be small) the verdict is a
+    window over each file's records instead, which needs no second pass.
     """
-    per_file = Window.partitionBy("file_name")
-    return checked.withColumn("_file_bad", F.max(F.col("bad").cast("int")).over(per_file)).where(
-        F.col("_file_bad") == 0
-    )
+    if small_files:
+        per_file = Window.partitionBy("file_name")
+        return checked.withColumn("_file_bad", F.max(F.col("bad").cast("int")).over(per_file)).where(
+            F.col("_file_bad") == 0
+        ).drop("_file_bad")
+    bad_files = checked.where("bad").select("file_name").distinct()
+    return checked.join(bad_files, "file_name", "left_anti")
 
 
 def staging_rows(lines: DataFrame) -> DataFrame:
     """What a load of ``lines`` puts into the staging table."""
-    return typed_rows(loadable_records(checked_records(lines)))
+    small = files_fit_one_chunk(lines)
+    return typed_rows(loadable_records(checked_records(lines), small_files=small))
 
 
 def file_report(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
