@@ -26,9 +26,14 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, f"numbered-{id_col}")
+    # Rows tie on ``order`` only when identical, and a group of copies may be a
+    # large share of the table: a per-row tie-breaker in the range key lets
+    # range partitioning split such a group instead of giving it to one task.
+    tie = F.col("_tie")
     tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order, tie)
+        .sortWithinPartitions(*order, tie)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_pos",

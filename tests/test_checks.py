@@ -42,3 +42,40 @@ def test_reconciliation_sees_a_lost_row(spark, small_dir):
     star["fact_sales"] = star["fact_sales"].where(F.col("fact_id") != 1)
     row = checks.reconciliation(read_raw(spark, small_dir), star).first()
     assert row["raw_rows"] == row["fact_rows"] + 1
+
+
+def test_numbering_splits_a_large_group_of_copies(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.keys import number_rows
+
+    # Made-up rows: one record repeated 4,000 times next to 100 distinct ones.
+    copies = spark.range(4000).select(F.lit("same").alias("v"))
+    others = spark.range(100).select(F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"))
+    df = copies.unionByName(others)
+    # Keep the shuffle's partitions apart: merging small partitions would hide the split.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = number_rows(df, [F.col("v").asc_nulls_last()], "n").cache()
+        numbered.count()
+    finally:
+        spark.conf.set(key, before)
+    assert numbered.count() == 4100
+    assert numbered.select("n").distinct().count() == 4100
+    assert numbered.agg(F.min("n"), F.max("n")).first() == (1, 4100)
+    same = numbered.where(F.col("v") == "same").agg(F.min("n"), F.max("n")).first()
+    assert same[1] - same[0] == 3999  # the copies hold one contiguous run of ids
+    # The copies were spread over several range partitions, not one.
+    tagged = spark.read.parquet(*[p for p in _numbered_folders(spark)])
+    assert tagged.where(F.col("v") == "same").select("_part").distinct().count() > 1
+
+
+def _numbered_folders(spark):
+    import glob
+
+    from starmart.session import work_root
+
+    folders = glob.glob(f"{work_root(spark)}/starmart/numbered-n-*")
+    return sorted(folders, key=lambda f: __import__("os").path.getmtime(f))[-1:]
