@@ -287,8 +287,7 @@ def monthly_revenue_forecast(star: Star, horizon: int = 6) -> DataFrame:
 # ---------------------------------------------------------------- product affinity
 
 
-DENSE_PRODUCTS = 4096  # up to this catalogue size a task keeps a dense count matrix
-GRAM_BLOCK_BUYERS = 1024  # buyers per incidence block; float32 sums of <= 1024 ones are exact
+DENSE_PRODUCTS = 4096  # up to this catalogue size a task keeps a dense int32 matrix
 
 
 def cooccurrence_task(n_products: int, buffer_cells: int = 4_000_000):
@@ -304,23 +303,12 @@ def cooccurrence_task(n_products: int, buffer_cells: int = 4_000_000):
         Input batches hold (buyer, product_index) rows clustered by buyer.  A task
         emits each nonzero upper-triangle cell once, so its output is bounded by the
         catalogue (n_products^2 / 2 rows) however many buyers it held.  Small
-        catalogues add Gram matrices of dense buyer-by-product blocks (no pair is
-        listed); larger ones a sorted sparse accumulator of each buyer's pairs.
+        catalogues use a dense matrix, each buyer adding one to the cells of its
+        basket (work |basket|^2, memory fixed by the catalogue); larger ones a
+        sorted sparse accumulator, compacted as it fills.
         """
         dense = n_products <= DENSE_PRODUCTS
-        counts = np.zeros((n_products, n_products), dtype=np.int64) if dense else None
-        # Dense catalogues: buyers' product sets fill the rows of a 0/1 block,
-        # and the block's Gram matrix (block^T @ block) is added to the counts.
-        block = np.zeros((GRAM_BLOCK_BUYERS, n_products), dtype=np.float32) if dense else None
-        block_rows = 0
-
-        def flush_block():
-            nonlocal block_rows
-            if block_rows:
-                b = block[:block_rows]
-                counts[:] += np.rint(b.T @ b).astype(np.int64)
-                block[:block_rows] = 0
-                block_rows = 0
+        counts = np.zeros((n_products, n_products), dtype=np.int32) if dense else None
         acc_codes = np.zeros(0, dtype=np.int64)
         acc_counts = np.zeros(0, dtype=np.int64)
         buffer: list[np.ndarray] = []
@@ -337,15 +325,12 @@ def cooccurrence_task(n_products: int, buffer_cells: int = 4_000_000):
             buffer, buffered = [], 0
 
         def add(idx):
-            nonlocal buffered, block_rows
+            nonlocal buffered
             idx = np.unique(np.asarray(idx, dtype=np.int64))
             if len(idx) < 2:
                 return
             if dense:
-                block[block_rows, idx] = 1.0
-                block_rows += 1
-                if block_rows == GRAM_BLOCK_BUYERS:
-                    flush_block()
+                counts[np.ix_(idx, idx)] += 1
                 return
             i, j = np.triu_indices(len(idx), k=1)
             buffer.append(idx[i] * n_products + idx[j])
@@ -373,7 +358,6 @@ def cooccurrence_task(n_products: int, buffer_cells: int = 4_000_000):
         if pending_buyer is not None:
             add(pending)
         if dense:
-            flush_block()
             i, j = np.nonzero(np.triu(counts, k=1))
             cells = counts[i, j].astype(np.int64)
         else:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from starmart.plans.analytics import DENSE_PRODUCTS, GRAM_BLOCK_BUYERS, cooccurrence_task
+from starmart.plans.analytics import DENSE_PRODUCTS, cooccurrence_task
 
 
 def _brute(buyers, prods) -> Counter:
@@ -41,9 +41,9 @@ def _sample(rng, n_buyers, n_products, rows):
     return np.concatenate([buyers, np.full(len(hot), -1)]), np.concatenate([prods, hot])
 
 
-def test_dense_catalogue_uses_exact_gram_blocks():
+def test_dense_catalogue_matches_brute_force():
     rng = np.random.default_rng(3)
-    buyers, prods = _sample(rng, GRAM_BLOCK_BUYERS * 2 + 17, 60, 12_000)
+    buyers, prods = _sample(rng, 2065, 60, 12_000)
     assert _run(60, buyers, prods, batch_rows=777) == _brute(buyers, prods)
 
 
