@@ -46,3 +46,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+# Settings the jobs are designed around on a large cluster.  Adaptive execution
+# re-plans each shuffle from its measured size: it merges small partitions,
+# splits skewed join partitions and turns a join into a broadcast only when the
+# measured side is small.  File splits and the target shuffle partition size
+# keep every task's input within executor memory at any input size.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
+def apply_scale_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set ``SCALE_SETTINGS`` (with ``overrides``) on a running session, keeping values already set.
+
+    A value the cluster configured explicitly wins over the default here.
+    """
+    overrides = overrides or {}
+    explicit = _explicitly_set(spark)
+    for key, value in {**SCALE_SETTINGS, **overrides}.items():
+        if key in overrides or key not in explicit:
+            spark.conf.set(key, value)
+
+
+def _explicitly_set(spark: SparkSession) -> set[str]:
+    return {k for k, _ in spark.sparkContext.getConf().getAll()}

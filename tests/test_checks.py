@@ -79,3 +79,19 @@ def _numbered_folders(spark):
 
     folders = glob.glob(f"{work_root(spark)}/starmart/numbered-n-*")
     return sorted(folders, key=lambda f: __import__("os").path.getmtime(f))[-1:]
+
+
+def test_scale_settings_keep_explicit_cluster_values(spark):
+    from starmart.session import SCALE_SETTINGS, apply_scale_settings
+
+    key = "spark.sql.files.maxPartitionBytes"
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    try:
+        apply_scale_settings(spark, overrides={"spark.sql.shuffle.partitions": "8"})
+        assert spark.conf.get(key) == SCALE_SETTINGS[key]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is not None:
+                spark.conf.set(k, v)
