@@ -97,9 +97,17 @@ class AppendOnlyStar:
         entries = self._entries()
         return entries is not None and entries.where(F.col("batch") == batch_id).limit(1).count() > 0
 
-    def table(self, name: str, flag_added: bool = False) -> DataFrame:
-        """A star table over all its parts; with ``flag_added``, ``added`` marks rows merged after the base."""
-        parts = self.parts()[name]
+    def table(
+        self,
+        name: str,
+        flag_added: bool = False,
+        parts: dict[str, list[tuple[str, str]]] | None = None,
+    ) -> DataFrame:
+        """A star table over all its parts; with ``flag_added``, ``added`` marks rows merged after the base.
+
+        ``parts`` may pass the manifest already read by ``parts()``.
+        """
+        parts = (parts or self.parts())[name]
         base = [f for f, b in parts if b == BASE]
         later = [f for f, b in parts if b != BASE]
         frames = []
@@ -116,7 +124,8 @@ class AppendOnlyStar:
         return df if flag_added else df.drop("added")
 
     def star(self) -> dict[str, DataFrame]:
-        return {t: self.table(t) for t in STAR_TABLES}
+        parts = self.parts()
+        return {t: self.table(t, parts=parts) for t in STAR_TABLES}
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
