@@ -85,3 +85,15 @@ class MonthlyRevenueStream:
     def result(self) -> DataFrame:
         """Current revenue and average units per sale of every month with records."""
         return current_months(self.updates())
+
+    def compact(self) -> int | None:
+        """Snapshot each month's latest totals so later reads skip the older updates."""
+        return self.log.compact(self.spark, latest_updates)
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each month's latest update row, in the update log's columns."""
+    latest = updates.groupBy("year", "month").agg(
+        F.max_by(F.struct(*[c for c in UPDATE_SCHEMA.fieldNames() if c not in ("year", "month")]), "batch").alias("t")
+    )
+    return latest.select("year", "month", "t.*")

@@ -46,6 +46,8 @@ def test_monthly_revenue_survives_restarts(spark, odd_dir, scratch):
     first.repartition(2).write.mode("append").parquet(landing)
     job = MonthlyRevenueStream(spark, landing, f"{scratch}/job", max_files_per_batch=1)
     job.run(timeout_sec=600)
+    # A snapshot of the totals so far; later reads combine it with newer updates.
+    assert job.compact() is not None
     second.repartition(2).write.mode("append").parquet(landing)
     job.run(timeout_sec=600)
     expected = raw.groupBy(
@@ -157,6 +159,8 @@ def test_daily_store_revenue_matches_brute_force(spark, odd_dir, scratch):
         exp[(r["store_email"], r["sale_date"])] = (n + 1, s if p is None else (s or Decimal(0)) + p)
     exp = {k: (n, None if s is None else float(s)) for k, (n, s) in exp.items()}
     assert got == exp
+    job.compact_daily()
+    assert {(r["store_email"], r["sale_date"]): (r["sales"], r["revenue"]) for r in job.daily().collect()} == got
     _forget_last_batch(f"{scratch}/job/daily-checkpoint")
     job.daily_revenue(timeout_sec=600)
     assert {(r["store_email"], r["sale_date"]): (r["sales"], r["revenue"]) for r in job.daily().collect()} == got
