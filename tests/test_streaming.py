@@ -132,6 +132,11 @@ def test_daily_store_revenue_drops_late_and_rejected_records(spark, scratch):
     assert late == {"good.csv": 1}
     loaded = {r["file_name"]: r["loaded"] for r in job.daily_files().collect()}
     assert loaded == {"good.csv": True, "bad.csv": False}
+    outcomes = {
+        r["file_name"]: (r["records"], r["bad_records"], r["loaded"], r["late_records"])
+        for r in job.file_outcomes().collect()
+    }
+    assert outcomes == {"good.csv": (6, 0, True, 1), "bad.csv": (1, 1, False, 0)}
 
 
 def test_daily_store_revenue_matches_brute_force(spark, odd_dir, scratch):
