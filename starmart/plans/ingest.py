@@ -115,7 +115,7 @@ def _reason_for(v: Column, spec: Column) -> Column:
     return reason
 
 
-def checked_records(lines: DataFrame) -> DataFrame:
+def checked_records(lines: DataFrame, small_files: bool | None = None) -> DataFrame:
     """Every data record with its raw fields, field count and per-column failures.
 
     Columns: file_name, received_at, line_no, text, n_fields, v (47 values or
@@ -124,9 +124,10 @@ def checked_records(lines: DataFrame) -> DataFrame:
 
     The checks walk the field array once with ``zip_with``: the split fields
     appear once in the expression, so when a filter on ``bad`` is pushed below
-    this projection the split is not repeated per column.
+    this projection the split is not repeated per column.  ``small_files``
+    passes ``files_fit_one_chunk(lines)`` when it is already known.
     """
-    recs = csv_records(lines).where(~F.col("is_header"))
+    recs = csv_records(lines, single_chunk=small_files).where(~F.col("is_header"))
     tokens = split_fields(F.col("text"))
     with_fields = recs.select(
         "file_name",
@@ -183,7 +184,7 @@ def loadable_records(checked: DataFrame, small_files: bool = False) -> DataFrame
 def staging_rows(lines: DataFrame) -> DataFrame:
     """What a load of ``lines`` puts into the staging table."""
     small = files_fit_one_chunk(lines)
-    return typed_rows(loadable_records(checked_records(lines), small_files=small))
+    return typed_rows(loadable_records(checked_records(lines, small), small_files=small))
 
 
 def file_report(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:

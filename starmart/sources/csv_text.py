@@ -92,7 +92,9 @@ def _chunk_carries(lines: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
-def csv_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def csv_records(
+    lines: DataFrame, chunk_lines: int = CHUNK_LINES, single_chunk: bool | None = None
+) -> DataFrame:
     """One row per CSV record: ``file_name, received_at, line_no, text, is_header``.
 
     ``line_no`` is the record's first line; ``text`` joins the record's lines
@@ -102,12 +104,16 @@ def csv_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     running quantities are computed inside a chunk plus a carry from the
     chunks before it, taken from a small per-chunk table.  So a file of any
     size spreads over many tasks; no task ever holds a whole file.
+    ``single_chunk`` passes ``files_fit_one_chunk(lines, chunk_lines)`` when
+    it is already known.
     """
     upto = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     chunked = _chunked_lines(lines, LINE_COLUMNS, chunk_lines)
-    if files_fit_one_chunk(lines, chunk_lines):
+    if single_chunk is None:
+        single_chunk = files_fit_one_chunk(lines, chunk_lines)
+    if single_chunk:
         # Every file is a single chunk: nothing to carry between chunks.
         with_carries = chunked.withColumn("_carry_open", F.lit(0)).withColumn(
             "_carry_start", F.lit(None).cast("int")
