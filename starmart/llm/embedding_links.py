@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import links
-from starmart.llm.links import stored
+from starmart.llm.common import stored
 from starmart.sources.tables import read_table
 
 THRESHOLD = 0.95
