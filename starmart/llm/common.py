@@ -35,13 +35,8 @@ def located(
     ``around`` characters next to the match.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    parts, values = F.split(text, pattern, F.lit(-1)), F.regexp_extract_all(text, pattern, F.lit(0))
-    both = F.arrays_zip(
-        F.slice(parts, F.lit(1), F.size(values)).alias("before"),
-        values.alias("value"),
-        F.slice(parts, F.lit(2), F.size(values)).alias("after"),
-    )
     empty = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string, after: string>>)")
+    begin = F.struct((F.lit(0) if offset is None else offset).alias("at"), empty.alias("found"))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + size(x["before"])
@@ -55,8 +50,16 @@ def located(
         )
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
 
-    begin = F.struct((F.lit(0) if offset is None else offset).alias("at"), empty.alias("found"))
-    return F.aggregate(both, begin, add, lambda done: done["found"])
+    def placed(cut: Column) -> Column:
+        n = F.size(cut["values"])
+        before, after = F.slice(cut["parts"], F.lit(1), n), F.slice(cut["parts"], F.lit(2), n)
+        both = F.arrays_zip(before.alias("before"), cut["values"].alias("value"), after.alias("after"))
+        return F.aggregate(both, begin, add, lambda done: done["found"])
+
+    # As a lambda's argument, the text is searched once however often the result is used.
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
+    cut = F.struct(F.split(text, pattern, F.lit(-1)).alias("parts"), values.alias("values"))
+    return F.transform(F.array(cut), placed)[0]
 
 
 def share_array(spark: SparkSession, array: np.ndarray, purpose: str) -> str:

@@ -1,7 +1,7 @@
 """License scan: ordered signature rules over normalised words.
 
-A rule is a pattern over the text's words with a keyword that must occur before
-the pattern is tried.  Notices come before references to a license, and those
+A rule is a pattern over the text's words with keywords; one of them must occur
+for the pattern to be tried.  Notices come before references to a license, and those
 before bare names.  A detection that lies within one of at least its own rank is
 suppressed, so "licensed under the GNU General Public License version 3" is one
 finding.  Everything is a DataFrame expression.
@@ -9,6 +9,9 @@ finding.  Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +24,7 @@ from starmart.sources.tables import read_table
 class Rule(NamedTuple):
     rank: int
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
 
 
@@ -30,7 +33,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 PHRASE, NOTICE, REFERENCE, NAME = range(4)
 #: How sure a finding of each rank is.
 SURENESS = (1.0, 1.0, 0.9, 0.6)
-#: Every keyword holds one of these; texts without any are not looked at.
+#: Texts without any of these are not looked at.
 STEMS = ("licen", "spdx", "copyright", "public domain", "cc by", "cc0", "permission", "redistribution", "free software", "warranty", "what the f")
 
 #: Openings of license texts, in their own words.
@@ -50,58 +53,59 @@ NOTICES = [
     ("boost-1.0", "boost software license", r"distributed under the boost software license version 1 0"),
     ("proprietary", "copyright", r"copyright(?: \S+){0,8}? all rights reserved"),
 ]
-#: Licenses by label: how their names read once punctuation is gone, then their versions.
+#: Licenses by label: their names once punctuation is gone, then their versions.
 NAMES = {
-    "agpl": (r"(?:gnu )?affero general public license|agpl", "3"),
-    "lgpl": (r"gnu (?:lesser|library) general public license|lgpl", "2 1|2|3"),
-    "gpl": (r"(?:gnu )?general public license|gnu gpl|gpl", "1|2|3"),
-    "gfdl": (r"(?:gnu )?free documentation license|gfdl", "1 1|1 2|1 3"),
-    "apache": (r"apache (?:software )?license|apache", "1 0|1 1|2 0|2"),
-    "mpl": (r"mozilla public license|mpl", "1 0|1 1|2 0"),
-    "epl": (r"eclipse public license|epl", "1 0|2 0"),
-    "eupl": (r"european union public licen[cs]e|eupl", "1 0|1 1|1 2"),
-    "cddl": (r"common development and distribution license|cddl", "1 0|1 1"),
-    "cpl": (r"common public license", "1 0"),
-    "osl": (r"open software license|osl", "1 0|2 0|2 1|3 0"),
-    "afl": (r"academic free license|afl", "1 2|2 0|2 1|3 0"),
-    "artistic": (r"(?:perl )?artistic license", "1 0|2 0"),
-    "bsl": (r"boost software license", "1 0"),
-    "busl": (r"business source license|busl", "1 0|1 1"),
-    "ofl": (r"(?:sil )?open font license|ofl", "1 0|1 1"),
-    "odbl": (r"open (?:data commons open )?database license|odbl", "1 0"),
-    "ms-pl": (r"microsoft public license|ms pl", ""),
-    "ms-rl": (r"microsoft reciprocal license|ms rl", ""),
-    "mit": (r"mit|expat", ""),
-    "isc": (r"isc", ""),
-    "zlib": (r"zlib(?: libpng)?", ""),
-    "bsd": (r"(?:new |simplified |modified )?bsd", "2 clause|3 clause|4 clause"),
-    "python": (r"python software foundation|psf", "2"),
-    "postgresql": (r"postgresql", ""),
-    "php": (r"php", "3 0|3 01"),
-    "unlicense": (r"unlicense", ""),
-    "cc0": (r"cc0|creative commons zero", "1 0"),
-    "cc-by-nc-nd": (r"cc by nc nd|creative commons attribution non ?commercial no ?deriv\S*", "2 0|2 5|3 0|4 0"),
-    "cc-by-nc-sa": (r"cc by nc sa|creative commons attribution non ?commercial share ?alike", "2 0|2 5|3 0|4 0"),
-    "cc-by-nc": (r"cc by nc|creative commons attribution non ?commercial", "2 0|2 5|3 0|4 0"),
-    "cc-by-nd": (r"cc by nd|creative commons attribution no ?deriv\S*", "2 0|2 5|3 0|4 0"),
-    "cc-by-sa": (r"cc by sa|creative commons attribution share ?alike", "2 0|2 5|3 0|4 0"),
-    "cc-by": (r"cc by|creative commons attribution", "2 0|2 5|3 0|4 0"),
+    "agpl": ("gnu affero general public license|affero general public license|agpl", "3"),
+    "lgpl": ("gnu lesser general public license|gnu library general public license|lgpl", "2 1|2|3"),
+    "gpl": ("gnu general public license|general public license|gnu gpl|gpl", "1|2|3"),
+    "gfdl": ("gnu free documentation license|gfdl", "1 1|1 2|1 3"),
+    "apache": ("apache software license|apache license|apache", "1 0|1 1|2 0|2"),
+    "mpl": ("mozilla public license|mpl", "1 0|1 1|2 0"),
+    "epl": ("eclipse public license|epl", "1 0|2 0"),
+    "eupl": ("european union public licence|european union public license|eupl", "1 0|1 1|1 2"),
+    "cddl": ("common development and distribution license|cddl", "1 0|1 1"),
+    "cpl": ("common public license", "1 0"),
+    "osl": ("open software license|osl", "1 0|2 0|2 1|3 0"),
+    "afl": ("academic free license|afl", "1 2|2 0|2 1|3 0"),
+    "artistic": ("perl artistic license|artistic license", "1 0|2 0"),
+    "bsl": ("boost software license", "1 0"),
+    "busl": ("business source license|busl", "1 0|1 1"),
+    "ofl": ("sil open font license|open font license|ofl", "1 0|1 1"),
+    "odbl": ("open data commons open database license|open database license|odbl", "1 0"),
+    "ms-pl": ("microsoft public license|ms pl", ""),
+    "ms-rl": ("microsoft reciprocal license|ms rl", ""),
+    "mit": ("mit|expat", ""),
+    "isc": ("isc", ""),
+    "zlib": ("zlib libpng|zlib", ""),
+    "bsd": ("new bsd|simplified bsd|modified bsd|bsd", "2 clause|3 clause|4 clause"),
+    "python": ("python software foundation|psf", "2"),
+    "postgresql": ("postgresql", ""),
+    "php": ("php", "3 0|3 01"),
+    "unlicense": ("unlicense", ""),
+    "cc0": ("creative commons zero|cc0", "1 0"),
+    "cc-by-nc-nd": ("creative commons attribution noncommercial noderivatives|cc by nc nd", "2 0|2 5|3 0|4 0"),
+    "cc-by-nc-sa": ("creative commons attribution noncommercial sharealike|cc by nc sa", "2 0|2 5|3 0|4 0"),
+    "cc-by-nc": ("creative commons attribution noncommercial|cc by nc", "2 0|2 5|3 0|4 0"),
+    "cc-by-nd": ("creative commons attribution noderivatives|cc by nd", "2 0|2 5|3 0|4 0"),
+    "cc-by-sa": ("creative commons attribution sharealike|cc by sa", "2 0|2 5|3 0|4 0"),
+    "cc-by": ("creative commons attribution|cc by", "2 0|2 5|3 0|4 0"),
 }
 
 
 def build_rules() -> list[Rule]:
     """All rules in order: a license's versions come before it without one."""
-    rules = [Rule(PHRASE, label, phrase, phrase) for phrase, label in PHRASES.items()]
-    rules += [Rule(NOTICE, label, keyword, pattern) for label, keyword, pattern in NOTICES]
+    rules = [Rule(PHRASE, label, (f" {phrase} ",), phrase) for phrase, label in PHRASES.items()]
+    rules += [Rule(NOTICE, label, (keyword,), pattern) for label, keyword, pattern in NOTICES]
     for label, (names, versions) in NAMES.items():
+        keywords = tuple(f" {name} " for name in names.split("|"))
         for version in [*filter(None, versions.split("|")), ""]:
-            named = f"{label}-{version.replace(' ', '.')}" if version and "clause" not in version else f"{label}-{version.replace(' ', '-')}".strip("-")
-            tail = rf"(?: licen[cs]e)?(?: version| v)? {version}" if version else ""
-            word = "" if version else r"(?: licen[cs]e)?"
-            rules.append(Rule(NOTICE, named, "spdx", rf"spdx license identifier (?:{names}){tail}"))
-            rules.append(Rule(REFERENCE, named, "licen", rf"(?:under|subject to|governed by|licen[cs]e|terms of)(?: the)?(?: terms of the)? (?:{names}){tail}{word}"))
-            own = "cc by" if "cc by" in names else "cc0" if "cc0" in names else "licen"
-            rules.append(Rule(NAME, named, own, rf"(?:{names}){tail or ' licen[cs]e' if own == 'licen' else tail}"))
+            full = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
+            tail = f"(?: licen[cs]e)?(?: version| v)? {version}" if version else "(?: licen[cs]e)?"
+            own = tail if version or label.startswith("cc") or "license" in names else " licen[cs]e"
+            lead = r"(?:under|subject to|governed by|licen[cs]e|terms of)(?: the)?(?: terms of the)?"
+            rules.append(Rule(NOTICE, full, keywords, f"spdx license identifier (?:{names}){tail}"))
+            rules.append(Rule(REFERENCE, full, keywords, f"{lead} (?:{names}){tail}"))
+            rules.append(Rule(NAME, full, keywords, f"(?:{names}){own}"))
     return rules
 
 
@@ -109,9 +113,8 @@ RULES = build_rules()
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case (A-Z) words of letters, digits and all non-ASCII characters, each between single spaces."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    """Lower-case words of letters, digits and all non-ASCII characters, each between single spaces."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " ")
 
 
 def _spaces(text: Column) -> Column:
@@ -123,16 +126,14 @@ def detections(texts: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
 
     first and end count words from 0, end exclusive.
     """
-    listed = F.array(
-        *[
-            F.struct(
-                F.lit(r.rank).alias("rank"), F.lit(i).alias("order"), F.lit(r.label).alias("label"),
-                F.lit(r.keyword).alias("keyword"), F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    tried = texts.select("row_key", "words", F.explode(F.filter(listed, lambda r: F.contains(F.col("words"), r["keyword"]))).alias("rule"))
+    rows = [
+        {"rank": r.rank, "order": i, "label": r.label, "keywords": r.keywords, "pattern": f"(?<= )(?:{r.pattern})(?= )"}
+        for i, r in enumerate(rules)
+    ]
+    kind = "array<struct<rank: int, order: int, label: string, keywords: array<string>, pattern: string>>"
+    listed = F.from_json(F.lit(json.dumps(rows)), kind)
+    may = F.filter(listed, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("words"), k)))
+    tried = texts.select("row_key", "words", F.explode(may).alias("rule"))
     found = tried.select("row_key", "rule", F.explode(located(F.col("words"), F.col("rule.pattern"), size=_spaces)).alias("at"))
     return found.select(
         "row_key", "rule.rank", "rule.order", "rule.label", (F.col("at.start") - 1).alias("first"), F.col("at.end").alias("end")
@@ -158,11 +159,15 @@ def scan_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id")
     repeated rows have the same result.
     """
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    worded = rows.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), normalised(F.col("text")).alias("words"))
-    may = F.lit(False)
-    for stem in STEMS:
-        may = may | F.contains("words", F.lit(stem))
-    worded = stored(worded.select("doc_id", "row_key", (_spaces(F.col("words")) - 1).alias("n_words"), F.when(may, F.col("words")).alias("words")), "licence-words")
+
+    def counted(words: Column) -> Column:
+        may = reduce(or_, [F.contains(words, F.lit(stem)) for stem in STEMS])
+        return F.struct((_spaces(words) - 1).alias("n_words"), F.when(may, words).alias("words"))
+
+    # As a lambda's argument, the words are made once however often they are used.
+    once = F.transform(F.array(normalised(F.col("text"))), counted)[0]
+    worded = rows.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), once.alias("once"))
+    worded = stored(worded.select("doc_id", "row_key", "once.*"), "license-words")
     texts = worded.filter("words is not null").select("row_key", "words").dropDuplicates(["row_key"])
     base = F.col("rank") == PHRASE
     sure = F.array(*map(F.lit, SURENESS))[F.min("rank")]

@@ -2,7 +2,7 @@
 
 import re
 
-from starmart.llm.licenses import PHRASES, RULES, STEMS, document_licenses, scan_licenses
+from starmart.llm.licenses import PHRASES, RULES, document_licenses, scan_licenses
 from starmart.sources.tables import read_table
 
 
@@ -27,9 +27,9 @@ def test_documents_match_plain_search(spark, odd_dir):
     assert any("gpl-3" in r.labels for r in found)
 
 
-def test_rules_are_many_and_reachable():
+def test_rules_are_many_and_ordered():
     assert len(RULES) > 200
-    assert all(any(stem in rule.keyword for stem in STEMS) for rule in RULES)
+    assert [r.label for r in RULES[: len(PHRASES)]] == list(PHRASES.values())
 
 
 def test_made_up_texts(spark):
