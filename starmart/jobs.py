@@ -60,52 +60,59 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
+def _stored_report(spark: SparkSession, table: str, report: DataFrame) -> DataFrame:
+    """Store a report in the order of its declared sort key and return what is stored."""
+    folder = new_work_dir(spark, table)
+    RS.write_sorted(report, folder, table)
+    return spark.read.parquet(folder)
+
+
 def report_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_product_sales(_star(spark, source_dir))
+    return _stored_report(spark, "report_product_sales", R.report_product_sales(_star(spark, source_dir)))
 
 
 def report_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_category_revenue(_star(spark, source_dir))
+    return _stored_report(spark, "report_category_revenue", R.report_category_revenue(_star(spark, source_dir)))
 
 
 def report_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_customer_sales(_star(spark, source_dir))
+    return _stored_report(spark, "report_customer_sales", R.report_customer_sales(_star(spark, source_dir)))
 
 
 def report_country_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_country_customers(_star(spark, source_dir))
+    return _stored_report(spark, "report_country_customers", R.report_country_customers(_star(spark, source_dir)))
 
 
 def report_time_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_time_sales(_star(spark, source_dir))
+    return _stored_report(spark, "report_time_sales", R.report_time_sales(_star(spark, source_dir)))
 
 
 def report_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_yearly_revenue(_star(spark, source_dir))
+    return _stored_report(spark, "report_yearly_revenue", R.report_yearly_revenue(_star(spark, source_dir)))
 
 
 def report_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_store_sales(_star(spark, source_dir))
+    return _stored_report(spark, "report_store_sales", R.report_store_sales(_star(spark, source_dir)))
 
 
 def report_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_city_revenue(_star(spark, source_dir))
+    return _stored_report(spark, "report_city_revenue", R.report_city_revenue(_star(spark, source_dir)))
 
 
 def report_country_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_country_store_revenue(_star(spark, source_dir))
+    return _stored_report(spark, "report_country_store_revenue", R.report_country_store_revenue(_star(spark, source_dir)))
 
 
 def report_supplier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_supplier_sales(_star(spark, source_dir))
+    return _stored_report(spark, "report_supplier_sales", R.report_supplier_sales(_star(spark, source_dir)))
 
 
 def report_supplier_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_supplier_country_revenue(_star(spark, source_dir))
+    return _stored_report(spark, "report_supplier_country_revenue", R.report_supplier_country_revenue(_star(spark, source_dir)))
 
 
 def report_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.report_product_quality(_star(spark, source_dir))
+    return _stored_report(spark, "report_product_quality", R.report_product_quality(_star(spark, source_dir)))
 
 
 # ------------------------------------------------------------------ analyses over the star
@@ -127,6 +134,10 @@ def revenue_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     return R.revenue_period_comparison(_star(spark, source_dir))
 
 
+def yearly_revenue_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.yearly_revenue_comparison(_star(spark, source_dir))
+
+
 def product_rating_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.product_rating_extremes(_star(spark, source_dir))
 

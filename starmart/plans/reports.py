@@ -340,18 +340,27 @@ def revenue_period_comparison(star: Star, lag: int = 1) -> DataFrame:
     The months table has one row per calendar month, so the self-join is tiny.
     A missing earlier month gives NULL; plain row ``lag`` would be wrong across gaps.
     """
-    m = monthly_revenue(star)
-    prev = m.select(
+    return _compared(monthly_revenue(star), lag, ["year", "month"])
+
+
+def yearly_revenue_comparison(star: Star) -> DataFrame:
+    """Each year's revenue against the calendar year before it; NULL where that year has no sales."""
+    years = _dated(star).where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("total_price").alias("revenue"))
+    return _compared(years.withColumn("period", F.col("year")), 1, ["year"])
+
+
+def _compared(totals: DataFrame, lag: int, keys: list[str]) -> DataFrame:
+    """Revenue per numbered ``period`` with that of ``lag`` periods before, the change and its ratio."""
+    prev = totals.select(
         (F.col("period") + lag).alias("period"), F.col("revenue").alias("previous_revenue")
     )
-    j = m.join(prev, "period", "left")
+    j = totals.join(prev, "period", "left")
     change = F.col("revenue") - F.col("previous_revenue")
     ratio = half_up_quotient(
         (change * 100).cast("decimal(38,0)"), (F.col("previous_revenue") * 100).cast("decimal(38,0)")
     )
     return j.select(
-        "year",
-        "month",
+        *keys,
         money("revenue").alias("revenue"),
         money("previous_revenue").alias("previous_revenue"),
         money(change).alias("change"),

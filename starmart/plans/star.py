@@ -16,8 +16,6 @@ eight columns.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,7 +29,7 @@ from starmart.operators.keys import number_rows
 from starmart.operators.lookup import lookup_key
 from starmart.schemas import STAR_DDL, STAR_TABLES, schema_of
 from starmart.session import work_root
-from starmart.sources.tables import read_raw
+from starmart.sources.tables import fingerprint, read_raw
 
 
 @dataclass(frozen=True)
@@ -221,31 +219,21 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------------------
 # One stored star per staging input and session work folder.
 
-_STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
 _FOLDERS: dict[tuple[str, str], str] = {}
 
 
-def _fingerprint(path: str) -> str:
-    parts = [os.path.abspath(path)]
-    if os.path.exists(path):
-        for root, _, files in os.walk(path):
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
-
-
 def star_for(spark: SparkSession, source_dir: str, table: str = "raw_data") -> dict[str, DataFrame]:
     """The star built from ``<source_dir>/<table>.parquet``, built once and then reused.
 
-    The star is stored under the session's work folder; a small manifest written
+    A changed table has another fingerprint, and so gets a new star.  The star
+    is stored under the session's work folder; a small manifest written
     last marks it complete, so an interrupted build is never read.
     """
     src = f"{source_dir.rstrip('/')}/{table}.parquet"
     root = work_root(spark)
-    key = (root, _fingerprint(src))
-    if key in _STARS:
-        return _STARS[key]
+    key = (root, fingerprint(spark, [src]))
+    if key in _FOLDERS:
+        return read_star(spark, _FOLDERS[key])
     base = f"{root}/starmart/star-{key[1]}"
     manifest = f"{base}/_manifest"
     try:
@@ -259,7 +247,6 @@ def star_for(spark: SparkSession, source_dir: str, table: str = "raw_data") -> d
         spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(manifest)
-    _STARS[key] = star
     _FOLDERS[key] = folder
     return star
 
@@ -268,4 +255,4 @@ def star_folder_for(spark: SparkSession, source_dir: str, table: str = "raw_data
     """Folder of the stored star built from ``<source_dir>/<table>.parquet`` (built if needed)."""
     star_for(spark, source_dir, table)
     src = f"{source_dir.rstrip('/')}/{table}.parquet"
-    return _FOLDERS[(work_root(spark), _fingerprint(src))]
+    return _FOLDERS[(work_root(spark), fingerprint(spark, [src]))]

@@ -11,6 +11,7 @@ the same keys.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -22,6 +23,7 @@ from starmart.plans import ingest
 from starmart.plans import report_store as RS
 from starmart.plans.star import write_star
 from starmart.schemas import RAW_SCHEMA, REPORT_TABLES, STAR_TABLES
+from starmart.sources.tables import fingerprint
 from starmart.sources.versioned import VersionedTables
 
 STAGES = ("staging", "star", "reports")
@@ -170,7 +172,8 @@ class Warehouse:
 
         ``staging`` supplies an existing staging table instead of the staging
         stage; ``source`` tags the delivered files so ``resume`` can skip a
-        staging load already done from them.
+        staging load already done from them.  A given staging table is known by
+        its files; one without files is always built anew.
         """
         stages = [s for s in STAGES if s in set(stages)]
         if "staging" in stages:
@@ -179,7 +182,9 @@ class Warehouse:
             self.load_staging(lines, source, resume)
         if "star" in stages:
             if staging is not None:
-                self.build_star(staging, source or "given staging", resume)
+                files = staging.inputFiles()
+                content = fingerprint(staging.sparkSession, files) if files else uuid.uuid4().hex
+                self.build_star(staging, f"{source} {content}".strip(), resume)
             else:
                 self.build_star(resume=resume)
         if "reports" in stages:

@@ -70,7 +70,7 @@ SCALE_SETTINGS: dict[str, str] = {
 def apply_scale_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
     """Set ``SCALE_SETTINGS`` (with ``overrides``) on a running session, keeping values already set.
 
-    A value the cluster configured explicitly wins over the default here.
+    A value set for the cluster or on the session wins over the default here.
     """
     overrides = overrides or {}
     explicit = _explicitly_set(spark)
@@ -80,4 +80,4 @@ def apply_scale_settings(spark: SparkSession, overrides: dict[str, str] | None =
 
 
 def _explicitly_set(spark: SparkSession) -> set[str]:
-    return {k for k, _ in spark.sparkContext.getConf().getAll()}
+    return {k for k, _ in spark.sparkContext.getConf().getAll()} | set(spark.conf.getAll)

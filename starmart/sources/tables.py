@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Identifies what the files and folders hold now: path, length and change time of every file.
+
+    The files are listed by the file system that Spark reads them from.
+    """
+    conf, parts = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(conf).listFiles(place, True)
+        while files.hasNext():
+            file = files.next()
+            parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
 def conform_raw(df: DataFrame) -> DataFrame:
     """Check a sale-record table against the 47 declared staging columns and cast to them.
 

@@ -81,6 +81,17 @@ def _numbered_folders(spark):
     return sorted(folders, key=lambda f: __import__("os").path.getmtime(f))[-1:]
 
 
+def test_scale_settings_keep_values_set_on_the_session(spark):
+    from starmart.session import apply_scale_settings
+
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "7m")
+    try:
+        apply_scale_settings(spark, overrides={"spark.sql.shuffle.partitions": "8"})
+        assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "7m"
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
 def test_scale_settings_keep_explicit_cluster_values(spark):
     from starmart.session import SCALE_SETTINGS, apply_scale_settings
 
