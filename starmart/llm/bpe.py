@@ -35,6 +35,8 @@ FREQUENT_SHARE = 2e-6
 #: Words that a task remembers before it starts anew.
 REMEMBERED = 400_000
 SLICE_CHARS = 4_000_000
+#: Bytes of a piece beyond which it is merged by itself.
+LONG_PIECE = 300
 
 
 class Vocabulary:
@@ -52,33 +54,57 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for token, i in self.special.items():
             self.tokens[i] = token.encode()
-        self.bytes = [ids[c] for c in shown]
-        self.ranks: dict[tuple[int, int], int] = {}
-        self.merged: list[int] = []
-        for merge in model["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[ids[left], ids[right]] = len(self.merged)
-            self.merged.append(ids[left + right])
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece: the adjacent pair of lowest rank is merged first, leftmost on ties."""
-        ids = [self.bytes[b] for b in piece]
-        if len(ids) > 300:
-            return self._merge_long(ids)
-        get, none = self.ranks.get, len(self.merged)
-        ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (low := min(ranks)) < none:
-            i = ranks.index(low)
-            ids[i : i + 2] = [self.merged[low]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = get((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = get((ids[i], ids[i + 1]), none)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same over a queue of pairs, for pieces without a bound on their length."""
+        self.bytes = np.array([ids[c] for c in shown])
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.merged = np.array([ids[left + right] for left, right in merges])
+        pairs = np.array([left * len(self.tokens) + right for left, right in self.ranks])
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = pairs[order], np.fromiter(self.ranks.values(), np.int64)[order]
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as packed 32-bit integers: the adjacent pair of lowest rank is merged first, leftmost on ties.
+
+        All pieces take each step together; a piece leaves once no pair of it merges.
+        """
+        out = [self._merge_long(p) if len(p) > LONG_PIECE else b"" for p in pieces]
+        piece = np.array([i for i, p in enumerate(pieces) if 0 < len(p) <= LONG_PIECE], np.int64)
+        sizes = np.array([len(pieces[i]) for i in piece], np.int64)
+        ids = self.bytes[np.frombuffer(b"".join(pieces[i] for i in piece), np.uint8)]
+        none = len(self.merged)
+        ranks = np.full(len(ids), none)  # of an id with the one after it
+        ranks[:-1] = self._rank(ids[:-1], ids[1:])
+        ranks[np.cumsum(sizes) - 1] = none
+        while len(piece):
+            starts = np.cumsum(sizes) - sizes
+            lowest, at = np.divmod(np.minimum.reduceat((ranks << 32) + np.arange(len(ids)), starts), 1 << 32)
+            done = lowest == none
+            if done.any():
+                over = np.repeat(done, sizes)
+                finished, ends = ids[over].astype(np.int32).tobytes(), np.cumsum(4 * sizes[done]).tolist()
+                for i, start, end in zip(piece[done].tolist(), [0, *ends], ends):
+                    out[i] = finished[start:end]
+                at = at[~done] - np.cumsum(over)[at[~done]]
+                piece, sizes, lowest, ids, ranks = piece[~done], sizes[~done], lowest[~done], ids[~over], ranks[~over]
+            ids[at] = self.merged[lowest]
+            stays = np.ones(len(ids), bool)
+            stays[at + 1] = False
+            ranks[at] = ranks[at + 1]
+            ids, ranks, sizes, at = ids[stays], ranks[stays], sizes - 1, at - np.arange(len(at))
+            starts = np.cumsum(sizes) - sizes
+            for left in (at[at > starts] - 1, at[at < starts + sizes - 1]):
+                ranks[left] = self._rank(ids[left], ids[left + 1])
+        return out
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of ids; pairs that never merge come after all others."""
+        wanted = left * len(self.tokens) + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], len(self.merged))
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same over a queue of pairs, for one piece without a bound on its length."""
+        ids = self.bytes[np.frombuffer(piece, np.uint8)].tolist()
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         queue = [(self.ranks[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.ranks]
         heapq.heapify(queue)
@@ -87,20 +113,21 @@ class Vocabulary:
             j = after[i]
             if ids[i] != pair[0] or j >= len(ids) or ids[j] != pair[1]:
                 continue
-            ids[i], ids[j], after[i] = self.merged[rank], -1, after[j]
+            ids[i], ids[j], after[i] = int(self.merged[rank]), -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < len(ids) and (new := (ids[left], ids[right])) in self.ranks:
                     heapq.heappush(queue, (self.ranks[new], left, new))
-        return [i for i in ids if i >= 0]
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
-    def encode_piecewise(self, text: str) -> list[int]:
-        """Ids of text that holds no special token."""
+    def pieces(self, text: str) -> list[bytes]:
+        """The pieces, merged each on its own, of text that holds no special token."""
         shape = text
-        if not text.isascii() and (new := {c for c in text if unicodedata.category(c) == "Cn"}):
+        if not text.isascii() and (new := {c for c in set(text) if unicodedata.category(c) == "Cn"}):
             shape = text.translate(dict.fromkeys(map(ord, new), "\ue000"))  # characters newer than the tokenizer are symbols
-        return [i for m in PATTERN.finditer(shape) for i in self.merge(text[m.start() : m.end()].encode())]
+        found = PATTERN.findall(text) if shape is text else (text[m.start() : m.end()] for m in PATTERN.finditer(shape))
+        return [piece.encode() for piece in found]
 
 
 def _shown_bytes() -> list[str]:
@@ -184,7 +211,7 @@ class Encoder:
     """Encodes texts by words, remembering the words a task has met."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: np.ndarray | None = None):
-        self.vocabulary, self.lexicon, self.known = vocabulary, lexicon, {}
+        self.vocabulary, self.lexicon, self.known = vocabulary, lexicon, {}  # ids as packed 32-bit integers
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def units(self, text: str) -> list[str]:
@@ -207,18 +234,30 @@ class Encoder:
             self.known.clear()
         new = [u for u in units if u not in self.known]
         if self.lexicon is not None:
-            self.known.update((u, ids) for u, ids in zip(new, look_up(self.lexicon, [u.encode() for u in new])) if ids)
+            found = look_up(self.lexicon, [u.encode() for u in new])
+            self.known.update((u, np.array(ids, np.int32).tobytes()) for u, ids in zip(new, found) if ids)
+            new = [u for u, ids in zip(new, found) if not ids]
+        # Words make up one text, where a piece begins with a space if and only if a word does.
+        units = [u for u in new if u[0] != "\t"]
+        pieces = self.vocabulary.pieces("".join(" " + u for u in units))
+        starts = [i for i, piece in enumerate(pieces) if piece[0] == 32]
         for unit in new:
-            if unit not in self.known:
-                plain = unit[1:] if unit[0] == "\t" else " " + unit
-                special = self.vocabulary.special.get(plain)
-                self.known[unit] = [special] if special is not None else self.vocabulary.encode_piecewise(plain)
+            if unit[0] == "\t":
+                if (special := self.vocabulary.special.get(unit[1:])) is not None:
+                    self.known[unit] = np.int32(special).tobytes()
+                else:
+                    units.append(unit)
+                    starts.append(len(pieces))
+                    pieces += self.vocabulary.pieces(unit[1:])
+        distinct = list(set(pieces))
+        merged = list(map(dict(zip(distinct, self.vocabulary.merge(distinct))).__getitem__, pieces))
+        self.known.update((u, b"".join(merged[a:b])) for u, a, b in zip(units, starts, [*starts, len(pieces)][1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.units(text) for text in texts]
         self.learn(set(chain.from_iterable(cut)))
         get = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(get, units)), np.int32) for units in cut]
+        return [np.frombuffer(b"".join(map(get, units)), np.int32) for units in cut]
 
 
 def _slices(texts: list[str]) -> Iterator[list[str]]:
@@ -258,7 +297,7 @@ def build_lexicon(documents: DataFrame, vocabulary: Vocabulary, text: str = "tex
     encoder = Encoder(vocabulary)
     words = [row.word for row in frequent_words(documents, vocabulary, text).select("word").toLocalIterator()]
     encoder.learn(set(words))
-    entries = {word.encode(): encoder.known[word] for word in words if word}
+    entries = {word.encode(): np.frombuffer(encoder.known[word], np.int32).tolist() for word in words if word}
     return share_array(documents.sparkSession, compile_lexicon(entries), "lexicon")
 
 
