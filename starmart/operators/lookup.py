@@ -6,10 +6,11 @@ the row with a NULL key).
 
 * A dimension proven small (row count and key bytes under the limits) is
   broadcast: the big side is never shuffled.
-* Otherwise the join shuffles on the key.  Keys that hold at least
-  ``hot_fraction`` of the rows (at most ``1 / hot_fraction`` of them, so their
-  list is bounded) are salted: their rows spread over ``salt_buckets`` tasks and
-  the matching dimension rows are copied to each of those tasks.
+* Otherwise one join shuffles on the key and a salt.  Keys that hold at least
+  ``hot_fraction`` of the rows are known by their hashes, at most
+  ``1 / hot_fraction`` of them; their rows spread over ``salt_buckets`` tasks,
+  and the matching dimension rows are copied to each of those tasks.  Rows
+  without a key match nothing and are spread in the same way.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 HOT_FRACTION = 0.001
 SALT_BUCKETS = 32
 
@@ -34,7 +35,7 @@ def all_present(cols: list[str]):
 def _rows_and_bytes(dim: DataFrame, cols: list[str]) -> tuple[int, int]:
     """Row count and an estimate of the bytes of ``cols``, in one pass."""
     sizes = [
-        F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
+        F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(16)
         for c in cols
     ]
     row = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(sizes[1:], sizes[0])).alias("b")).first()
@@ -51,8 +52,13 @@ def lookup_key(
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     hot_fraction: float = HOT_FRACTION,
     salt_buckets: int = SALT_BUCKETS,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``big`` plus ``key_col`` looked up in ``dim`` on ``pairs`` of (big column, dim column)."""
+    """``big`` plus ``key_col`` looked up in ``dim`` on ``pairs`` of (big column, dim column).
+
+    Frequent keys are counted in ``keys_from``, by default ``big``.  Where ``big``
+    is the result of joins, the table it comes from saves running them again.
+    """
     names = [f"_lk{i}" for i in range(len(pairs))]
     slim = dim.select(
         F.col(key_col), *[F.col(d).alias(n) for (_, d), n in zip(pairs, names)]
@@ -65,43 +71,24 @@ def lookup_key(
         return big.join(F.broadcast(slim), cond, "left").select(*out_cols)
 
     big_keys = [b for b, _ in pairs]
-    total = big.count()
-    threshold = max(2, math.ceil(total * hot_fraction))
-    hot = (
-        big.where(all_present(big_keys))
-        .groupBy(*big_keys)
+    counted = big if keys_from is None else keys_from
+    threshold = max(2, math.ceil(counted.count() * hot_fraction))
+    frequent = (
+        counted.where(all_present(big_keys))
+        .groupBy(F.xxhash64(*big_keys).alias("hash"))
         .count()
         .where(F.col("count") >= threshold)
-        .select(*[F.col(b).alias(n) for b, n in zip(big_keys, names)])
-    )
-    # At most 1 / hot_fraction keys can reach the threshold: a bounded list.
-    hot = hot.withColumn("_hot", F.lit(True))
-    if hot.limit(1).count() == 0:
-        return big.join(slim, cond, "left").select(*out_cols)
-
-    salted_big = big.join(
-        F.broadcast(hot), [big[b] == hot[n] for b, n in zip(big_keys, names)], "left"
-    ).select(
-        *[big[c] for c in big.columns],
-        F.when(
-            F.col("_hot"), F.pmod(F.xxhash64(*[big[c] for c in big.columns]), F.lit(salt_buckets))
-        )
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("_salt"),
-    )
-    salted_dim = slim.join(F.broadcast(hot), names, "left").select(
-        key_col,
-        *names,
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ).alias("_dsalt"),
     )
-    cond_salted = [salted_big[b] == salted_dim[n] for b, n in zip(big_keys, names)] + [
-        salted_big["_salt"] == salted_dim["_dsalt"]
-    ]
-    return salted_big.join(salted_dim, cond_salted, "left").select(
-        *[salted_big[c] for c in big.columns], salted_dim[key_col]
+    hot = [row["hash"] for row in frequent.collect()]  # at most 1 / hot_fraction
+
+    # Keys of equal hash are salted alike on both sides, so a collision changes no result.
+    spread = ~all_present(big_keys) | F.xxhash64(*big_keys).isin(hot)
+    row_salt = F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int")
+    salted = big.withColumn("_salt", F.when(spread, row_salt).otherwise(F.lit(0)))
+    typed = [F.col(n).cast(big.schema[b].dataType) for b, n in zip(big_keys, names)]
+    salts = F.when(F.xxhash64(*typed).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    copied = slim.withColumn("_copy", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
+    same = [salted[b] == copied[n] for b, n in zip(big_keys, names)]
+    return salted.join(copied, [*same, F.col("_salt") == F.col("_copy")], "left").select(
+        *[salted[c] for c in big.columns], copied[key_col]
     )

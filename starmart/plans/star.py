@@ -157,7 +157,7 @@ def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup
             pairs = [(dim.staging_column(dim.natural), dim.natural)]
         else:
             pairs = [(s, c) for c, s in dim.columns]
-        out = lookup_key(out, dims[dim.name], pairs, dim.key, **lookup_opts)
+        out = lookup_key(out, dims[dim.name], pairs, dim.key, keys_from=facts, **lookup_opts)
     return out
 
 
