@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.common import stored
 from starmart.sources.tables import read_table
 
 #: A value that holds less of all tokens shares a target with the other small ones, so a
@@ -117,7 +118,7 @@ def mix(
     """
     spark = documents.sparkSession
     cells = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit(OTHER)).alias(c) for c in columns], tokens.cast("double").alias("n"))
-    cells = cells.groupBy(*columns).agg(F.sum("n").alias("n"))
+    cells = stored(cells.groupBy(*columns).agg(F.sum("n").alias("n")), "cells")  # read several times below
     total = cells.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0]
     values: list[list[str]] = []
     goals: list[np.ndarray] = []
