@@ -329,6 +329,24 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return house.run(stages=("star", "reports"), staging=read_raw(spark, source_dir), source=source_dir)
 
 
+def schema_reset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a warehouse, then empty it: rows before and after, and columns, of its 19 tables."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.copy_staging(read_raw(spark, source_dir), source=source_dir)
+    before = house.run(stages=("star", "reports")).withColumnRenamed("row_count", "rows_before")
+    house.reset()
+    after = house.audit().withColumnRenamed("row_count", "rows_after")
+    columns = [(name, ",".join(table.columns)) for name, table in house.tables().items()]
+    return before.join(after, "table_name").join(
+        spark.createDataFrame(columns, "table_name string, column_names string"), "table_name"
+    )
+
+
+def report_store_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the twelve reports to a store without NULLs: rows built, published, held back."""
+    return RS.publish_to_store(RS.build_reports(_star(spark, source_dir)), new_work_dir(spark, "report-store"))
+
+
 def sorted_report_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the twelve reports sorted; per report, whether storage order follows its key."""
     house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))

@@ -1,9 +1,9 @@
 """Keep one whole row per natural key, chosen deterministically.
 
 The surviving row is the one that sorts first on the given attribute order
-(ascending, NULLs last).  It is found with ``min`` over a NULLs-last sort struct,
-an aggregate that Spark combines map-side, so even a key holding a large share
-of all rows is reduced before the shuffle.
+(ascending, NULLs last).  Repeated rows are removed first, by a hash aggregate
+that Spark combines map-side; only the few distinct rows of each key are then
+compared by ``min`` over a NULLs-last sort struct, an aggregate that has to sort.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from starmart.functions.expressions import sort_key
 
 def first_row_per_key(df: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
     """One row per ``keys`` value (NULL a value of its own) with ``attrs`` of its first row."""
-    first = df.groupBy(*keys).agg(F.min(sort_key(*attrs)).alias("_first"))
+    rows = df.select(*dict.fromkeys([*keys, *attrs])).distinct()
+    first = rows.groupBy(*keys).agg(F.min(sort_key(*attrs)).alias("_first"))
     return first.select(*[F.col(f"_first.v{i}").alias(a) for i, a in enumerate(attrs)])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows over every column (NULL equals NULL), combined map-side."""
-    return df.distinct()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import date_month, date_year, mean_from_parts, money
 from starmart.operators.keys import number_rows
+from starmart.session import new_work_dir
 
 Star = dict[str, DataFrame]
 
@@ -287,126 +288,53 @@ def monthly_revenue_forecast(star: Star, horizon: int = 6) -> DataFrame:
 # ---------------------------------------------------------------- product affinity
 
 
-DENSE_PRODUCTS = 4096  # up to this catalogue size a task keeps a dense int32 matrix
-
-
-def cooccurrence_task(n_products: int, buffer_cells: int = 4_000_000):
-    """The per-task co-occurrence function for ``mapInPandas``.
+def _common_buyers(bought: DataFrame) -> DataFrame:
+    """Buyers of both products for each pair a < b of products in ``bought`` (buyer, product)."""
+    first = bought.select("buyer", F.col("product").alias("a"))
+    second = bought.select("buyer", F.col("product").alias("b"))
+    return first.join(second, "buyer").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("customers"))
 
-    It is returned as a closure so that it travels to the workers by value and
-    needs no installed copy of this package there.
-    """
 
-    def _cooccurrence(batches):
-        """Per task: add each buyer's product-pair indicators into one co-occurrence table.
-
-        Input batches hold (buyer, product_index) rows clustered by buyer.  A task
-        emits each nonzero upper-triangle cell once, so its output is bounded by the
-        catalogue (n_products^2 / 2 rows) however many buyers it held.  Small
-        catalogues use a dense matrix, each buyer adding one to the cells of its
-        basket (work |basket|^2, memory fixed by the catalogue); larger ones a
-        sorted sparse accumulator, compacted as it fills.
-        """
-        dense = n_products <= DENSE_PRODUCTS
-        counts = np.zeros((n_products, n_products), dtype=np.int32) if dense else None
-        acc_codes = np.zeros(0, dtype=np.int64)
-        acc_counts = np.zeros(0, dtype=np.int64)
-        buffer: list[np.ndarray] = []
-        buffered = 0
-
-        def compact():
-            nonlocal acc_codes, acc_counts, buffer, buffered
-            if not buffer:
-                return
-            codes = np.concatenate([acc_codes] + buffer)
-            weights = np.concatenate([acc_counts, np.ones(buffered, dtype=np.int64)])
-            acc_codes, inverse = np.unique(codes, return_inverse=True)
-            acc_counts = np.bincount(inverse, weights=weights).astype(np.int64)
-            buffer, buffered = [], 0
-
-        def add(idx):
-            nonlocal buffered
-            idx = np.unique(np.asarray(idx, dtype=np.int64))
-            if len(idx) < 2:
-                return
-            if dense:
-                counts[np.ix_(idx, idx)] += 1
-                return
-            i, j = np.triu_indices(len(idx), k=1)
-            buffer.append(idx[i] * n_products + idx[j])
-            buffered += len(i)
-            if buffered >= buffer_cells:
-                compact()
-
-        pending_buyer, pending = None, []
-        for pdf in batches:
-            buyers = pdf["buyer"].to_numpy()
-            prods = pdf["pidx"].to_numpy()
-            if len(buyers) == 0:
-                continue
-            cuts = np.flatnonzero(buyers[1:] != buyers[:-1]) + 1
-            starts = np.concatenate(([0], cuts))
-            ends = np.concatenate((cuts, [len(buyers)]))
-            for s, e in zip(starts, ends):
-                b = buyers[s]
-                if pending_buyer is not None and b == pending_buyer:
-                    pending.extend(prods[s:e].tolist())
-                else:
-                    if pending_buyer is not None:
-                        add(pending)
-                    pending_buyer, pending = b, prods[s:e].tolist()
-        if pending_buyer is not None:
-            add(pending)
-        if dense:
-            i, j = np.nonzero(np.triu(counts, k=1))
-            cells = counts[i, j].astype(np.int64)
-        else:
-            compact()
-            i, j, cells = acc_codes // n_products, acc_codes % n_products, acc_counts
-        if len(i):
-            yield pd.DataFrame({"a": i.astype(np.int64), "b": j.astype(np.int64), "customers": cells})
-
-    return _cooccurrence
-
-
-def product_pair_affinity(raw: DataFrame, k: int = 100, partitions: int | None = None) -> DataFrame:
+def product_pair_affinity(raw: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` product pairs bought by the most common customers.
 
-    Buyer-product incidence is deduplicated map-side (a buyer holding many rows
-    shrinks to one row per product bought), clustered by buyer, and each task
-    sums the outer products of its buyers' product sets into a co-occurrence
-    matrix, as a Gramian matrix product does.  Task matrices are summed by a
-    grouped aggregate and ranked.  Products are indexed densely 0..P-1 in
-    (name, category) order; P is the catalogue size.
+    A pair cannot have more buyers than its rarer product.  The ``k``-th best
+    pair among the most-bought products is therefore a floor: products with
+    fewer buyers are in no pair of the result, and only the others are paired.
+    Products are numbered in (name, category) order, so pairs are counted and
+    ranked by number and named last.
     """
     spark = raw.sparkSession
-    bought = raw.where(
-        F.col("customer_email").isNotNull()
-        & F.col("product_name").isNotNull()
-        & F.col("product_category").isNotNull()
-    ).select(
+    sales = raw.select(
         F.col("customer_email").alias("buyer"),
         F.col("product_name").alias("name"),
         F.col("product_category").alias("category"),
-    ).distinct()
-    catalogue = number_rows(
-        bought.select("name", "category").distinct(),
+    ).where("buyer is not null and name is not null and category is not null")
+    path = new_work_dir(spark, "bought-products")
+    sales.distinct().write.parquet(path)
+    bought = spark.read.parquet(path)
+    products = number_rows(
+        bought.groupBy("name", "category").agg(F.count(F.lit(1)).alias("buyers")),
         [F.col("name").asc(), F.col("category").asc()],
-        "pid",
-    ).select((F.col("pid") - 1).alias("pidx"), "name", "category")
-    n_products = catalogue.count()
-    if n_products < 2:
-        return spark.createDataFrame(
-            [], "a_name string, a_category string, b_name string, b_category string, customers bigint"
+        "product",
+    )
+    bought = bought.join(products, ["name", "category"]).select("buyer", "product", "buyers")
+
+    # Twice as many products as ``k`` pairs need: four times as many pairs.
+    most_bought = products.orderBy(F.col("buyers").desc(), "product").limit(2 * ceil(sqrt(2 * k) + 1))
+    seeds = [row["product"] for row in most_bought.select("product").collect()]
+    best = _common_buyers(bought.where(F.col("product").isin(seeds))).orderBy(F.col("customers").desc()).limit(k)
+    found = best.agg(F.count(F.lit(1)).alias("pairs"), F.min("customers").alias("least")).first()
+    floor = found["least"] if found["pairs"] == k else 1
+
+    rank = [F.col("customers").desc(), F.col("a"), F.col("b")]
+    top = _common_buyers(bought.where(F.col("buyers") >= floor)).orderBy(*rank).limit(k)
+    named = F.broadcast(top)  # k rows
+    for side in ("a", "b"):
+        names = products.select(
+            F.col("product").alias(side), F.col("name").alias(f"{side}_name"), F.col("category").alias(f"{side}_category")
         )
-    incidence = bought.join(catalogue, ["name", "category"]).select("buyer", "pidx")
-    n_parts = partitions or spark.sparkContext.defaultParallelism
-    clustered = incidence.repartition(n_parts, "buyer").sortWithinPartitions("buyer", "pidx")
-    cells = clustered.mapInPandas(cooccurrence_task(n_products), "a long, b long, customers long")
-    pairs = cells.groupBy("a", "b").agg(F.sum("customers").alias("customers"))
-    ca = catalogue.select(F.col("pidx").alias("a"), F.col("name").alias("a_name"), F.col("category").alias("a_category"))
-    cb = catalogue.select(F.col("pidx").alias("b"), F.col("name").alias("b_name"), F.col("category").alias("b_category"))
-    named = pairs.join(ca, "a").join(cb, "b")
-    return named.orderBy(
-        F.col("customers").desc(), "a_name", "a_category", "b_name", "b_category"
-    ).limit(k).select("a_name", "a_category", "b_name", "b_category", F.col("customers").cast("long"))
+        named = F.broadcast(named.join(names, side))
+    return named.orderBy(*rank).select(
+        "a_name", "a_category", "b_name", "b_category", F.col("customers").cast("long").alias("customers")
+    )

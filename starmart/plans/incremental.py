@@ -6,7 +6,8 @@ and its facts into fresh folders, then appends one manifest entry per table
 together with the batch's identity.  Existing parts are never rewritten, so
 existing keys and rows cannot change, the work grows with the batch rather
 than with the star, and a merge stopped before its manifest entry leaves the
-star as it was.  A batch already named in the manifest is skipped, so applying
+star as it was.  The manifest also holds each part's highest id, from which
+the next batch goes on.  A batch already named in the manifest is skipped, so applying
 the same batch again is a no-op.  A star may also start empty and grow from
 its first batch.
 
@@ -73,16 +74,17 @@ class AppendOnlyStar:
             return None
         return self.spark.read.parquet(self._manifest)
 
-    def _append_manifest(self, rows: list[tuple[str, str, str]]) -> None:
+    def _append_manifest(self, rows: list[tuple[str, str, str, int]]) -> None:
         # One small write per merge; it is the merge's commit.
-        self.spark.createDataFrame(rows, "table_name string, folder string, batch string").coalesce(
+        self.spark.createDataFrame(rows, "table_name string, folder string, batch string, top_id long").coalesce(
             1
         ).write.mode("append").parquet(self._manifest)
 
     def seed(self, folders: dict[str, str]) -> None:
         """Start from an existing star: ``folders`` maps each star table to its stored folder."""
         if self._entries() is None:
-            self._append_manifest([(t, folders[t], BASE) for t in STAR_TABLES])
+            tops = {t: self.spark.read.parquet(folders[t]).agg(F.max(STAR_KEYS[t])).first()[0] or 0 for t in STAR_TABLES}
+            self._append_manifest([(t, folders[t], BASE, tops[t]) for t in STAR_TABLES])
 
     def parts(self) -> dict[str, list[tuple[str, str]]]:
         """Per table, its (folder, batch) parts; the manifest holds one row per part."""
@@ -93,6 +95,11 @@ class AppendOnlyStar:
                 out[r["table_name"]].append((r["folder"], r["batch"]))
         return out
 
+    def _highest_ids(self) -> dict[str, int]:
+        entries = self._entries()
+        found = {} if entries is None else dict(entries.groupBy("table_name").agg(F.max("top_id")).collect())
+        return {t: found.get(t, 0) for t in STAR_TABLES}
+
     def applied(self, batch_id: str) -> bool:
         entries = self._entries()
         return entries is not None and entries.where(F.col("batch") == batch_id).limit(1).count() > 0
@@ -132,7 +139,7 @@ class AppendOnlyStar:
         batch_id = batch_id or batch_identity(batch)
         if self.applied(batch_id):
             return False
-        current = self.star()
+        current, tops = self.star(), self._highest_ids()
         folder = f"{self.root}/batch-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
         def add_members(name: str) -> str:
@@ -145,9 +152,8 @@ class AppendOnlyStar:
                 [members[c].eqNullSafe(existing[c]) for c in natural],
                 "left_anti",
             )
-            top = existing.agg(F.max(dim.key)).first()[0] or 0
             numbered = number_rows(fresh, dimension_order(dim), dim.key).withColumn(
-                dim.key, F.col(dim.key) + F.lit(top)
+                dim.key, F.col(dim.key) + F.lit(tops[name])
             )
             target = f"{folder}/{name}"
             _conform(numbered, name).write.parquet(target)
@@ -157,17 +163,15 @@ class AppendOnlyStar:
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
             targets = {name: pool.submit(add_members, name) for name in DIMENSIONS}
             targets = {name: f.result() for name, f in targets.items()}
-        new_parts = [(name, targets[name], batch_id) for name in DIMENSIONS]
         merged = {
             name: current[name].unionByName(self.spark.read.parquet(targets[name]))
             for name in DIMENSIONS
         }
-        top_fact = current["fact_sales"].agg(F.max(STAR_KEYS["fact_sales"])).first()[0] or 0
         facts = number_rows(fact_rows(batch, merged), nulls_last(*FACT_ORDER), "fact_id").withColumn(
-            "fact_id", F.col("fact_id") + F.lit(top_fact)
+            "fact_id", F.col("fact_id") + F.lit(tops["fact_sales"])
         )
-        target = f"{folder}/fact_sales"
-        _conform(facts, "fact_sales").write.parquet(target)
-        new_parts.append(("fact_sales", target, batch_id))
-        self._append_manifest(new_parts)
+        targets["fact_sales"] = f"{folder}/fact_sales"
+        _conform(facts, "fact_sales").write.parquet(targets["fact_sales"])
+        added = {name: self.spark.read.parquet(target).count() for name, target in targets.items()}
+        self._append_manifest([(name, targets[name], batch_id, tops[name] + added[name]) for name in STAR_TABLES])
         return True

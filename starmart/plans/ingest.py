@@ -234,19 +234,27 @@ def type_violations(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("violations"))
 
 
+def rows_to_load(lines: DataFrame, report: DataFrame) -> DataFrame:
+    """Staging rows of the files that ``report``, a stored ``file_report`` of ``lines``, lets load."""
+    rejected = report.where(~F.col("loaded")).select("file_name")
+    return typed_rows(checked_records(lines).join(rejected, "file_name", "left_anti"))
+
+
 def load_staging(lines: DataFrame, staging_root: str) -> tuple[DataFrame, DataFrame]:
     """Replace the staging table under ``staging_root`` with a load of ``lines``.
 
-    Validation happens before anything changes: the new contents are written
-    as a fresh version and committed only when complete, so a failed load
-    leaves the table unchanged and a rerun gives the same table.  Returns the
-    staging table as committed and the per-file report (rejected files have
-    ``loaded`` false).
+    Validation happens before anything changes: the per-file report is stored
+    first, under ``file_report``, then the new contents are written as a fresh
+    version and committed only when complete.  So a failed load leaves the
+    table unchanged and a rerun gives the same table.  Returns the staging
+    table and the report as stored (rejected files have ``loaded`` false).
     """
     spark = lines.sparkSession
+    reports = VersionedTable(spark, f"{staging_root}/file_report")
+    reports.replace(file_report(lines))
     table = VersionedTable(spark, staging_root)
-    table.replace(staging_rows(lines))
-    return table.read(), file_report(lines)
+    table.replace(rows_to_load(lines, reports.read()))
+    return table.read(), reports.read()
 
 
 __all__ = [
@@ -255,6 +263,7 @@ __all__ = [
     "file_report",
     "load_staging",
     "quarantine",
+    "rows_to_load",
     "staging_rows",
     "type_violations",
     "typed_rows",

@@ -10,6 +10,7 @@ violations remain unless fill values are given.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import reports as R
 from starmart.schemas import REPORT_DDL, REPORT_SORT_KEYS, REPORT_TABLES, REPORT_UNSIGNED, schema_of
+from starmart.sources.versioned import VersionedTables
 
 Star = dict[str, DataFrame]
 
@@ -192,3 +194,59 @@ def storage_order_check(spark: SparkSession, folder: str, table: str) -> DataFra
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.min("_ok"), F.lit(True)).alias("sorted"),
     )
+
+
+# ------------------------------------------------------------------ publishing to a store without NULLs
+
+
+#: What replaces NULLs in columns of text and of numbers.
+FILL = {"string": "", "number": 0}
+
+
+def _publish_report(report: DataFrame, table: str, folder: str, fill: dict[str, object]) -> tuple[str, int, int, int, int]:
+    spark = report.sparkSession
+    typed = conform_report(report, table)
+    negative = [F.when(F.col(c) < 0, F.lit(c)) for c in typed.columns if c in REPORT_UNSIGNED]
+    typed.withColumn("refused_column", F.coalesce(*negative, F.lit(None).cast("string"))).write.parquet(f"{folder}/built/{table}")
+    built = spark.read.parquet(f"{folder}/built/{table}")
+    kind = {c: "string" if t == "string" else "number" for c, t in typed.dtypes}
+    values = {c: fill.get(c, fill[kind[c]]) for c in typed.columns}
+
+    def nulls(columns: list[str]) -> Column:
+        each = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in columns], F.lit(0))
+        return F.coalesce(F.sum(F.when(F.col("refused_column").isNull(), each)), F.lit(0))
+
+    row = built.agg(
+        F.count(F.lit(1)).alias("built"),
+        F.count("refused_column").alias("held_back"),
+        nulls(typed.columns).alias("filled"),
+        nulls([c for c in typed.columns if values[c] is None]).alias("unfilled"),
+    ).first()
+    if row["unfilled"]:
+        raise ValueError(f"{table} holds {row['unfilled']} NULLs in columns without a fill value")
+    built.where("refused_column is not null").write.parquet(f"{folder}/held_back/{table}")
+    accepted = built.where("refused_column is null").drop("refused_column")
+    write_sorted(accepted.fillna({c: v for c, v in values.items() if v is not None}), f"{folder}/{table}", table)
+    return table, row["built"], row["built"] - row["held_back"], row["held_back"], row["filled"]
+
+
+def publish_to_store(reports: dict[str, DataFrame], root: str, fill: dict[str, object] | None = None) -> DataFrame:
+    """Publish the twelve reports under ``root`` without NULLs and without negative unsigned values.
+
+    Rows with a negative value in an unsigned column are held back: they are
+    stored under ``held_back`` with the name of that column.  In other rows each
+    NULL takes its fill value: ``fill`` maps column names, or "string" and
+    "number" for all others, to values; by default those of ``FILL``.  None
+    means no value, and a NULL there refuses the whole publication.  All
+    reports become visible together.  Returns for each report the rows built,
+    published and held back, and the values filled.
+    """
+    spark = next(iter(reports.values())).sparkSession
+    store = VersionedTables(spark, root)
+    version, folder = store.new_folder()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda t: _publish_report(reports[t], t, folder, FILL | (fill or {})), REPORT_TABLES))
+    store.commit(version, folder, "reports")
+    return spark.createDataFrame(
+        counts, "table_name string, rows_built long, rows_published long, rows_held_back long, values_filled long"
+    )

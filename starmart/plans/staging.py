@@ -48,9 +48,16 @@ def staging_profile(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_sale_records(raw: DataFrame) -> DataFrame:
-    """Distinct rows that occur at least twice (NULL equals NULL), with their occurrences."""
+    """Distinct rows that occur at least twice (NULL equals NULL), with their occurrences.
+
+    Row hashes are counted first; only rows whose hash repeats are compared in
+    all columns.
+    """
+    hashed = raw.withColumn("_hash", F.xxhash64(*RAW_NAMES))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_hash")
     return (
-        raw.groupBy(*RAW_NAMES)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*RAW_NAMES)
         .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
         .where(F.col("occurrences") >= 2)
     )

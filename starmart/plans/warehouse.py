@@ -22,7 +22,7 @@ from starmart.plans import checks
 from starmart.plans import ingest
 from starmart.plans import report_store as RS
 from starmart.plans.star import write_star
-from starmart.schemas import RAW_SCHEMA, REPORT_TABLES, STAR_TABLES
+from starmart.schemas import RAW_SCHEMA, REPORT_DDL, REPORT_TABLES, STAR_DDL, STAR_TABLES, schema_of
 from starmart.sources.tables import fingerprint
 from starmart.sources.versioned import VersionedTables
 
@@ -75,6 +75,10 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return self.stores["staging"].read(["raw_data"])["raw_data"]
 
+    def file_report(self) -> DataFrame:
+        """The files of the last staging load, with whether each was loaded or rejected."""
+        return self.stores["staging"].read(["file_report"])["file_report"]
+
     def star(self) -> dict[str, DataFrame]:
         return self.stores["star"].read(STAR_TABLES)
 
@@ -103,12 +107,17 @@ class Warehouse:
     # -------------------------------------------------------------- stages
 
     def load_staging(self, lines: DataFrame, source: str = "", resume: bool = False) -> None:
-        """Parse, check and store the delivered files; each file loads whole or not at all."""
+        """Parse, check and store the delivered files; each file loads whole or not at all.
+
+        The report of all files, rejected ones included, is stored beside the rows.
+        """
         if resume and source and self._current("staging", source):
             return
 
         def build(folder: str) -> None:
-            ingest.staging_rows(lines).write.parquet(f"{folder}/raw_data")
+            ingest.file_report(lines).write.parquet(f"{folder}/file_report")
+            report = self.spark.read.parquet(f"{folder}/file_report")
+            ingest.rows_to_load(lines, report).write.parquet(f"{folder}/raw_data")
 
         def check(folder: str) -> list[str]:
             stored = self.spark.read.parquet(f"{folder}/raw_data")
@@ -118,6 +127,10 @@ class Warehouse:
 
         self._publish("staging", source, build, check)
 
+    def copy_staging(self, raw: DataFrame, source: str = "") -> None:
+        """Store a copy of an existing staging table."""
+        self._publish("staging", source, lambda folder: raw.write.parquet(f"{folder}/raw_data"), lambda folder: [])
+
     def build_star(self, raw: DataFrame | None = None, source: str | None = None, resume: bool = False) -> None:
         """Store the five dimensions, then the fact, from the committed staging table (or ``raw``)."""
         if raw is None:
@@ -191,8 +204,27 @@ class Warehouse:
             self.publish_reports(resume=resume)
         return self.audit(staging)
 
-    def audit(self, staging: DataFrame | None = None) -> DataFrame:
-        """Rows of every stored table: staging, the six star tables and the twelve reports."""
+    def reset(self) -> None:
+        """Replace every stored table by an empty one with its declared columns.
+
+        Each stage is replaced as a whole, reports first, so a reset that stops
+        leaves no table half empty; running it again completes it.
+        """
+        declared = {
+            "reports": {t: schema_of(REPORT_DDL[t]) for t in REPORT_TABLES},
+            "star": {t: schema_of(STAR_DDL[t]) for t in STAR_TABLES},
+            "staging": {"raw_data": RAW_SCHEMA},
+        }
+        for stage, tables in declared.items():
+
+            def build(folder: str) -> None:
+                for name, schema in tables.items():
+                    self.spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}")
+
+            self._publish(stage, "reset", build, lambda folder: [])
+
+    def tables(self, staging: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Every stored table by name; ``staging`` stands in for the stored staging table."""
         tables: dict[str, DataFrame] = {}
         if staging is not None:
             tables["raw_data"] = staging
@@ -202,6 +234,11 @@ class Warehouse:
             tables.update(self.star())
         if self.folder("reports"):
             tables.update(self.reports())
+        return tables
+
+    def audit(self, staging: DataFrame | None = None) -> DataFrame:
+        """Rows of every stored table: staging, the six star tables and the twelve reports."""
+        tables = self.tables(staging)
         if not tables:
             return self.spark.createDataFrame([], "table_name string, row_count bigint")
         return _counts(tables)

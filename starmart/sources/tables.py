@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import RAW_COLUMNS, RAW_NAMES, RAW_SCHEMA
+from starmart.schemas import RAW_COLUMNS, RAW_NAMES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,7 +51,3 @@ def conform_raw(df: DataFrame) -> DataFrame:
 def read_raw(spark: SparkSession, folder: str, name: str = "raw_data") -> DataFrame:
     """The staging table (or a later batch) in its declared 47 columns."""
     return conform_raw(read_table(spark, folder, name))
-
-
-def empty_raw(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RAW_SCHEMA)

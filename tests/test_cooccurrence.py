@@ -1,4 +1,4 @@
-"""The per-task co-occurrence counts equal a brute-force count of buyer product pairs."""
+"""Product pairs with the most common buyers equal a brute-force count, ties included."""
 
 from __future__ import annotations
 
@@ -6,49 +6,39 @@ import itertools
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pytest
 
-from starmart.plans.analytics import DENSE_PRODUCTS, cooccurrence_task
+from starmart.plans.analytics import product_pair_affinity
 
+COLUMNS = "customer_email string, product_name string, product_category string"
 
-def _brute(buyers, prods) -> Counter:
-    sets: dict = {}
-    for b, p in zip(buyers, prods):
-        sets.setdefault(b, set()).add(int(p))
-    out: Counter = Counter()
-    for s in sets.values():
-        for a, b in itertools.combinations(sorted(s), 2):
-            out[(a, b)] += 1
-    return out
 
+def _brute(rows, k):
+    baskets: dict = {}
+    for buyer, *product in rows:
+        if None not in (buyer, *product):
+            baskets.setdefault(buyer, set()).add(tuple(product))
+    pairs = Counter(pair for basket in baskets.values() for pair in itertools.combinations(sorted(basket), 2))
+    ranked = sorted(pairs.items(), key=lambda x: (-x[1], x[0]))[:k]
+    return [(*a, *b, n) for (a, b), n in ranked]
 
-def _run(n_products, buyers, prods, batch_rows):
-    order = np.argsort(buyers, kind="stable")
-    pdf = pd.DataFrame({"buyer": np.asarray(buyers)[order], "pidx": np.asarray(prods)[order]})
-    batches = [pdf.iloc[i : i + batch_rows] for i in range(0, len(pdf), batch_rows)]
-    got: Counter = Counter()
-    for out in cooccurrence_task(n_products)(iter(batches)):
-        for a, b, c in zip(out["a"], out["b"], out["customers"]):
-            got[(int(a), int(b))] += int(c)
-    return got
 
+def _sales(products: int, skew: float):
+    """Made-up sales: one buyer bought every product, and some values are missing."""
+    random = np.random.default_rng(3)
+    chosen = (products * random.random(1500) ** skew).astype(int)
+    rows = [(f"b{b}", f"p{p % 7}", f"c{p // 7}") for b, p in zip(random.integers(0, 200, 1500), chosen)]
+    rows += [("all", f"p{p % 7}", f"c{p // 7}") for p in range(products)] * 2
+    return rows + [(None, "p1", "c1"), ("b1", None, "c1"), ("b1", "p1", None)] * 5
 
-def _sample(rng, n_buyers, n_products, rows):
-    buyers = rng.integers(0, n_buyers, rows)
-    prods = rng.integers(0, n_products, rows)
-    # One hot buyer holding a third of the rows, repeats included.
-    hot = rng.integers(0, n_products, rows // 2)
-    return np.concatenate([buyers, np.full(len(hot), -1)]), np.concatenate([prods, hot])
 
+@pytest.mark.parametrize("products, skew, k", [(60, 3, 5), (60, 1, 100), (300, 2, 40), (4, 1, 100)])
+def test_matches_brute_force(spark, products, skew, k):
+    rows = _sales(products, skew)
+    found = product_pair_affinity(spark.createDataFrame(rows, COLUMNS), k)
+    assert [tuple(r) for r in found.collect()] == _brute(rows, k)
 
-def test_dense_catalogue_matches_brute_force():
-    rng = np.random.default_rng(3)
-    buyers, prods = _sample(rng, 2065, 60, 12_000)
-    assert _run(60, buyers, prods, batch_rows=777) == _brute(buyers, prods)
 
-
-def test_sparse_catalogue_matches_brute_force():
-    rng = np.random.default_rng(5)
-    n = DENSE_PRODUCTS + 10
-    buyers, prods = _sample(rng, 400, n, 3_000)
-    assert _run(n, buyers, prods, batch_rows=500) == _brute(buyers, prods)
+def test_no_pairs(spark):
+    one = spark.createDataFrame([("b", "p", "c")], COLUMNS)
+    assert product_pair_affinity(one).count() == product_pair_affinity(one.limit(0)).count() == 0

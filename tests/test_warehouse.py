@@ -11,6 +11,7 @@ from starmart.plans import warehouse as W
 from starmart.plans.star import star_for
 from starmart.schemas import REPORT_TABLES, REPORT_UNSIGNED
 from starmart.sources.tables import read_raw, read_table
+from starmart.sources.versioned import VersionedTables
 
 
 def _counts(df) -> dict[str, int]:
@@ -113,3 +114,46 @@ def test_invariants_hold_and_a_broken_law_shows(spark, odd_dir):
     reports["report_yearly_revenue"] = reports["report_yearly_revenue"].withColumn("yearly_revenue", F.col("yearly_revenue") + 1)
     out = {r["invariant"]: r["holds"] for r in W.invariants(read_raw(spark, odd_dir), star, reports).collect()}
     assert out["month_year"] is False and out["fact_rows"] is True
+
+
+def test_reset_leaves_empty_tables_and_a_new_run_fills_them(spark, odd_dir, scratch):
+    rows = {r["table_name"]: r for r in jobs.schema_reset(spark, odd_dir).collect()}
+    assert len(rows) == 19 and all(r["rows_after"] == 0 for r in rows.values())
+    assert rows["raw_data"]["rows_before"] == read_raw(spark, odd_dir).count()
+    assert rows["report_yearly_revenue"]["column_names"] == ",".join(jobs.report_yearly_revenue(spark, odd_dir).columns)
+
+    house = W.Warehouse(spark, f"{scratch}/house")
+    house.reset()
+    assert set(_counts(house.audit()).values()) == {0}
+    house.copy_staging(read_raw(spark, odd_dir))
+    again = _counts(house.run(stages=("star", "reports"), resume=True))
+    assert again == {name: r["rows_before"] for name, r in rows.items()}
+
+
+def test_publishing_fills_nulls_and_holds_back_negative_counts(spark, odd_dir, scratch):
+    reports = RS.build_reports(star_for(spark, odd_dir))
+    reports["report_country_customers"] = spark.createDataFrame(
+        [(None, 3), ("x", 2), ("", 3), ("y", -1), (None, -2)], "country string, country_customers_count bigint"
+    )
+    rows = {r["table_name"]: tuple(r)[1:] for r in RS.publish_to_store(reports, f"{scratch}/store").collect()}
+    assert len(rows) == 12 and rows["report_country_customers"] == (5, 3, 2, 1)
+    assert all(built == published + held for built, published, held, _ in rows.values())
+    folder = VersionedTables(spark, f"{scratch}/store").last_commit()["folder"]
+    stored = spark.read.parquet(f"{folder}/report_country_customers")
+    assert sorted(map(tuple, stored.collect())) == [("", 3), ("", 3), ("x", 2)]
+    held = spark.read.parquet(f"{folder}/held_back/report_country_customers")
+    assert {r["refused_column"] for r in held.collect()} == {"country_customers_count"}
+    with pytest.raises(ValueError):
+        RS.publish_to_store(reports, f"{scratch}/strict", fill={"country": None})
+    assert VersionedTables(spark, f"{scratch}/strict").last_commit() is None
+
+
+def test_rejected_files_stay_on_record(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "csv_lines")
+    arrived = lines.first()["received_at"]
+    short = [("short.csv", 1, "id", arrived), ("short.csv", 2, "7", arrived)]  # made up: one field instead of 47
+    house = W.Warehouse(spark, f"{scratch}/files")
+    house.load_staging(lines.select("file_name", "line_no", "line", "received_at").union(spark.createDataFrame(short)))
+    kept = {r["file_name"]: r for r in house.file_report().collect()}
+    assert kept["short.csv"]["loaded"] is False and kept["short.csv"]["bad_records"] == 1
+    assert len(kept) == 1 + lines.select("file_name").distinct().count()
