@@ -8,12 +8,14 @@ with a probability in proportion to its cell's calibrated weight.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from starmart.llm.common import stored
 from starmart.sources.tables import read_table
@@ -25,52 +27,83 @@ OTHER = "(other)"
 #: Targets are the corpus' shares to this power: small sources gain, large ones stay larger.
 TEMPER = 0.7
 ROUNDS, CLOSE = 200, 1e-9
-TOPICS, FEATURES, FITTED_TEXTS = 8, 256, 4000
+TOPICS, FEATURES, TOPIC_ROUNDS = 8, 256, 8
+#: Vectors are kept as whole numbers of this length, so that their sums are exact.
+UNIT = 32767
 
 
 def _word_shares(texts: list[str | None]) -> np.ndarray:
-    """Hashed words of each text as a vector of length one, common short words left out."""
+    """Hashed words of each text as a vector of length ``UNIT``, common short words left out."""
     out = np.zeros((len(texts), FEATURES), np.float32)
     for row, text in zip(out, texts):
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) % FEATURES for w in (text or "").lower().split() if len(w) > 4), np.int64)
         row += np.sqrt(np.bincount(hashes, minlength=FEATURES))
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return np.rint(_of_length_one(out) * UNIT).astype(np.int16)
 
 
-def fit_topics(documents: DataFrame, text: str = "text", topics: int = TOPICS, most: int = FITTED_TEXTS) -> np.ndarray:
-    """Centres of topics, from the about ``most`` texts of lowest hash in the whole table."""
-    rows = documents.select(F.col(text).cast("string").alias("text")).filter("text is not null")
-    share = min(1.0, most / max(rows.count(), 1)) * (1 << 31)
+def _of_length_one(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"shares": pa.array([row.tobytes() for row in _word_shares(batch.column(0).to_pylist())], pa.binary())})
 
-    found = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 31)) < share).mapInArrow(shares, "shares binary")
-    joined = b"".join(sorted(bytes(r.shares) for r in found.toLocalIterator())) or bytes(4 * FEATURES)
-    points = np.frombuffer(joined, np.float32).reshape(-1, FEATURES)
-    centres = points[np.linspace(0, len(points) - 1, topics).astype(int)].copy()
-    for _ in range(15):
-        own = (points @ centres.T).argmax(axis=1)
-        for k in range(topics):
-            if (own == k).any():
-                centres[k] = points[own == k].mean(axis=0)
-                centres[k] /= max(np.linalg.norm(centres[k]), 1e-9)
-    return centres
+@F.arrow_udf(BinaryType())
+def word_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The text's hashed words, as topics are fitted to them."""
+    for batch in batches:
+        texts = batch.to_pylist()
+        yield pa.array([row.tobytes() for i in range(0, len(texts), 1000) for row in _word_shares(texts[i : i + 1000])], pa.binary())
+
+
+def _nearest(vectors: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors as rows, and the number of each one's nearest centre."""
+    points = np.frombuffer(b"".join(vectors.to_pylist()), np.int16).reshape(-1, FEATURES)
+    return points, (points.astype(np.float32) @ centres.T).argmax(axis=1)
+
 
+def _topic_sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of one task's vectors by their nearest centre."""
+    sums = np.zeros(centres.shape, np.int64)
+    for batch in batches:
+        points, own = _nearest(batch.column(0), centres)
+        for k in range(len(centres)):
+            sums[k] += points[own == k].sum(axis=0, dtype=np.int64)
+    places = np.flatnonzero(sums)
+    yield pa.record_batch({"place": pa.array(places, pa.int64()), "value": pa.array(sums.reshape(-1)[places], pa.int64())})
 
-def topic_of(spark: SparkSession, centres: np.ndarray, text: Column) -> Column:
-    """Number of the topic whose centre is nearest to the whole text."""
-    shared = spark.sparkContext.broadcast(centres.T.copy())
+
+def fit_topics(vectors: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of topics, fitted to all rows of ``vectors`` (one column, of ``word_vector``).
+
+    Begins with the centre of all rows and splits every centre in two until there
+    are enough.  Only sums by centre reach the driver; being whole numbers, they do
+    not depend on the order of the rows.
+    """
+    centres, dice = np.ones((1, FEATURES), np.float32), np.random.default_rng(1)
+    while True:
+        for _ in range(1 if len(centres) == 1 else TOPIC_ROUNDS):
+            sums = np.zeros(centres.size)
+            found = vectors.mapInArrow(partial(_topic_sums, centres), "place long, value long").groupBy("place").agg(F.sum("value"))
+            for place, value in found.collect():
+                sums[place] = value
+            sums = sums.reshape(centres.shape)
+            moved = np.where(sums.any(axis=1, keepdims=True), _of_length_one(sums), centres).astype(np.float32)
+            centres, before = moved, centres
+            if np.abs(centres - before).max() < 1e-3:
+                break
+        if len(centres) >= topics:
+            return centres
+        aside = 0.1 * dice.standard_normal(centres.shape) * np.sqrt(np.abs(centres) / FEATURES**0.5)
+        centres = _of_length_one(np.concatenate([centres + aside, centres - aside])[:topics]).astype(np.float32)
+
+
+def topic_of(centres: np.ndarray, vector: Column) -> Column:
+    """Number of the topic whose centre is nearest to a text's ``word_vector``."""
 
     @F.arrow_udf("string")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.to_pylist()
-            parts = [(_word_shares(texts[i : i + 1000]) @ shared.value).argmax(axis=1) for i in range(0, len(texts), 1000)]
-            yield pa.array([str(k) for part in parts for k in part], pa.string())
+            yield pa.array(map(str, _nearest(batch, centres)[1].tolist()), pa.string())
 
-    return nearest(text)
+    return nearest(vector)
 
 
 def rake(weights: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
@@ -157,8 +190,10 @@ def mix_documents(documents: DataFrame, targets: Mapping[str, Mapping[str, float
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.size(F.filter(F.split(text, r"\s+"), lambda w: w != ""))
-    centres = fit_topics(documents)
-    described = documents.withColumns({"mix_topic": topic_of(documents.sparkSession, centres, text), "mix_tokens": words.cast("long")})
+    # Stored with their vectors, the texts are split into words once for all rounds of the fit.
+    described = stored(documents.withColumns({"mix_tokens": words.cast("long"), "_mix_vector": word_vector(text)}), "word-vectors")
+    centres = fit_topics(described.select("_mix_vector"))
+    described = described.withColumn("mix_topic", topic_of(centres, F.col("_mix_vector"))).drop("_mix_vector")
     return mix(described, ["source", "lang", "mix_topic"], F.col("mix_tokens"), F.col("doc_id"), targets)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.mixture import document_mixture, mix, mix_documents, rake
+from starmart.llm.mixture import document_mixture, fit_topics, mix, mix_documents, rake, word_vector
 
 
 def test_raked_totals_meet_targets():
@@ -30,3 +30,13 @@ def test_documents_and_odd_rows(spark, odd_dir):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as n", "2 as mix_topic")
     assert mix_documents(frame).count() == 3
     assert mix_documents(frame.limit(0)).count() == 0
+
+
+def test_topics_follow_all_texts_copies_included(spark):
+    # Made-up texts: one passage has a third of all rows, the others share no words with it.
+    rows = [("copied passage about harbours " * 5,)] * 3000 + [(f"number{i} number{i * 7} number{i * 13}",) for i in range(6000)]
+    vectors = spark.createDataFrame(rows, "text string").select(word_vector(F.col("text")).alias("vector"))
+    centres = fit_topics(vectors)
+    copied = np.frombuffer(vectors.first().vector, np.int16) / 32767
+    assert centres.shape[0] == 8 and (centres @ copied).max() > 0.95
+    assert (fit_topics(vectors.repartition(7)) == centres).all()
