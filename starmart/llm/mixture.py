@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,8 @@ from pyspark.sql.types import BinaryType
 from starmart.llm.common import stored
 from starmart.sources.tables import read_table
 
-#: A value that holds less of all tokens shares a target with the other small ones, so a
-#: column has at most 200 targets and the table to rake has a bounded size.
-LEAST_SHARE = 0.005
+#: So many combinations of values are raked as one array on the driver; more stay a table.
+AT_ONCE = 100_000
 OTHER = "(other)"
 #: Targets are the corpus' shares to this power: small sources gain, large ones stay larger.
 TEMPER = 0.7
@@ -120,15 +120,53 @@ def rake(weights: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
             total = fitted.sum(axis=others, keepdims=True)
             wanted = target.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)])
             fitted = fitted * np.where(total > 0, wanted / np.where(total > 0, total, 1), 0)
-        if np.abs(fitted - before).max() < CLOSE:
+        if np.abs(fitted - before).max(initial=0) < CLOSE:
             break
     return fitted
 
 
-def tempered(shares: Mapping[str, float], power: float = TEMPER) -> dict[str, float]:
-    """Shares raised to a power, adding up to one."""
-    raised = {k: v**power for k, v in shares.items()}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def _goal(cells: DataFrame, name: str, wanted: Mapping[str, float]) -> DataFrame:
+    """Target share of every value of a column that has tokens: the wanted one, or else its tempered share."""
+    totals = cells.groupBy(name).agg(F.sum("n").alias("n"))
+    own = F.pow("n", F.lit(TEMPER))
+    if wanted:
+        shares = F.create_map(*[F.lit(x) for k, v in wanted.items() for x in (k, float(v))])
+        own = F.coalesce(shares[F.col(name)], F.lit(0.0))
+    goal = stored(totals.select(name, own.alias("target")), "mixture-targets")
+    whole = goal.agg(F.sum("target")).first()[0] or 1.0
+    return goal.withColumn("target", F.col("target") / whole)
+
+
+def _raked_at_once(cells: DataFrame, names: list[str], goals: list[DataFrame]) -> DataFrame:
+    """Cells with their weights, raked as one array."""
+    targets = [dict(map(tuple, goal.collect())) for goal in goals]
+    places = [{value: i for i, value in enumerate(sorted(target))} for target in targets]
+    rows = [tuple(row) for row in cells.collect()]
+    table = np.zeros([len(p) for p in places])
+    at = [tuple(p[v] for p, v in zip(places, row)) for row in rows]
+    for place, row in zip(at, rows):
+        table[place] = row[-1]
+    present = table / max(table.sum(), 1e-300)
+    fitted = rake(table, [np.array([t[v] for v in sorted(t)]) for t in targets])
+    weighted = [(*row, float(fitted[place] / present[place])) for place, row in zip(at, rows)]
+    return cells.sparkSession.createDataFrame(weighted, ", ".join(f"{n} string" for n in names) + ", n double, mix_weight double")
+
+
+def _raked_by_joins(cells: DataFrame, names: list[str], goals: list[DataFrame]) -> DataFrame:
+    """Cells with their weights, raked as a table: one aggregation and one join for each column and round."""
+    total = cells.agg(F.sum("n")).first()[0] or 1.0
+    fitted = cells.withColumn("fitted", F.col("n") / total)
+    for _ in range(ROUNDS):
+        after = fitted.withColumn("before", F.col("fitted"))
+        for name, goal in zip(names, goals):
+            scale = after.groupBy(name).agg(F.sum("fitted").alias("own")).filter("own > 0").join(goal, name)
+            after = after.join(scale.select(name, (F.col("target") / F.col("own")).alias("scale")), name, "left")
+            after = after.withColumn("fitted", F.col("fitted") * F.coalesce("scale", F.lit(0.0))).drop("scale")
+        after = stored(after, "raked-cells")
+        fitted = after.drop("before")
+        if (after.agg(F.max(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0.0) < CLOSE:
+            break
+    return fitted.select(*names, "n", (F.col("fitted") * total / F.col("n")).alias("mix_weight"))
 
 
 def mix(
@@ -138,48 +176,35 @@ def mix(
     key: Column,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     seed: int = 1,
+    at_once: int = AT_ONCE,
 ) -> DataFrame:
     """Add ``mix_weight``, ``mix_probability`` and ``mix_selected`` to ``documents``.
 
     ``targets`` names the wanted share of tokens for values of some of the
-    ``columns``; for others it is their tempered share.  A value without a target
-    of its own counts as ``OTHER``, as does null.  The weight is the wanted over
-    the present share of a row's cell.  The largest weight has probability one,
-    so no row is repeated.  The choice depends on ``key`` alone: rows with the
-    same key and cell stay or go together.  Rows without tokens weigh nothing in
-    the fit and follow their cell.
+    ``columns``; there, all other values count as ``OTHER``.  In the other columns
+    every value has its tempered share as target, however many there are.  Null
+    counts as ``OTHER``.  The weight is the wanted over the present share of a
+    row's cell.  The largest weight has probability one, so no row is repeated.
+    The choice depends on ``key`` alone: rows with the same key and cell stay or
+    go together.  Rows without tokens weigh nothing in the fit and follow their
+    cell; a cell without any has weight zero.  Up to ``at_once`` combinations of values are raked as one array, more
+    as a table.
     """
-    spark = documents.sparkSession
-    cells = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit(OTHER)).alias(c) for c in columns], tokens.cast("double").alias("n"))
-    cells = stored(cells.groupBy(*columns).agg(F.sum("n").alias("n")), "cells")  # read several times below
-    total = cells.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0]
-    values: list[list[str]] = []
-    goals: list[np.ndarray] = []
-    for c in columns:
-        large = {r[0]: r[1] / total for r in cells.groupBy(c).agg(F.sum("n").alias("n")).filter(F.col("n") > LEAST_SHARE * total).collect()}
-        own = dict((targets or {}).get(c) or {}) or tempered(large | {OTHER: max(1 - sum(v for k, v in large.items() if k != OTHER), 1e-12)})
-        own.setdefault(OTHER, 0.0)
-        values.append(sorted(own))
-        goals.append(np.array([own[v] for v in values[-1]]) / max(sum(own.values()), 1e-300))
-    folded = cells.select(
-        *[F.when(F.col(c).isin(v), F.col(c)).otherwise(F.lit(OTHER)).alias(c) for c, v in zip(columns, values)], "n"
-    )
-    table = np.zeros([len(v) for v in values])
-    for *at, n in folded.groupBy(*columns).agg(F.sum("n").alias("n")).collect():
-        table[tuple(v.index(a) for v, a in zip(values, at))] = n or 0.0
-    present = table / max(table.sum(), 1e-300)
-    weight = np.where(present > 0, rake(table, goals) / np.where(present > 0, present, 1), 0)
-    most = weight.max() or 1.0
-    rows = [(*(v[k] for v, k in zip(values, at)), float(w), float(w / most)) for at, w in np.ndenumerate(weight)]
-    names = [f"_mix_{i}" for i in range(len(columns))]
-    schema = ", ".join([f"{n} string" for n in names]) + ", mix_weight double, mix_probability double"
-    factors = spark.createDataFrame(rows, schema)
-    kept = documents.drop("mix_weight", "mix_probability", "mix_selected").select(
-        "*", *[F.when(F.col(c).cast("string").isin(v), F.col(c).cast("string")).otherwise(F.lit(OTHER)).alias(n) for n, c, v in zip(names, columns, values)],
-        (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)).alias("_mix_draw"),
+    names, own = [f"_mix_{i}" for i in range(len(columns))], [dict((targets or {}).get(c) or {}) for c in columns]
+    values = [F.col(c).cast("string") for c in columns]
+    groups = [F.coalesce(F.when(v.isin(list(w)), v) if w else v, F.lit(OTHER)).alias(n) for n, v, w in zip(names, values, own)]
+    cells = documents.select(*groups, tokens.cast("double").alias("n")).groupBy(*names).agg(F.sum("n").alias("n"))
+    cells = stored(cells.filter("n > 0"), "cells")  # read several times below
+    goals = [_goal(cells, n, w) for n, w in zip(names, own)]
+    small = prod(goal.count() for goal in goals) <= at_once
+    weighted = _raked_at_once(cells, names, goals) if small else stored(_raked_by_joins(cells, names, goals), "weights")
+    most = weighted.agg(F.max("mix_weight")).first()[0] or 1.0
+    factors = weighted.select(*names, "mix_weight", (F.col("mix_weight") / most).alias("mix_probability"))
+    drawn = documents.drop("mix_weight", "mix_probability", "mix_selected").select(
+        "*", *groups, (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)).alias("_mix_draw")
     )
-    # At most LEAST_SHARE's bound of values per column, so the factors are small at any input size.
-    mixed = kept.join(F.broadcast(factors), names, "left")
+    mixed = drawn.join(F.broadcast(factors) if small else factors, names, "left")
+    mixed = mixed.fillna(0.0, ["mix_weight", "mix_probability"])  # cells without tokens
     return mixed.withColumn("mix_selected", F.col("_mix_draw") < F.col("mix_probability")).drop(*names, "_mix_draw")
 
 

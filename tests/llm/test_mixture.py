@@ -40,3 +40,15 @@ def test_topics_follow_all_texts_copies_included(spark):
     copied = np.frombuffer(vectors.first().vector, np.int16) / 32767
     assert centres.shape[0] == 8 and (centres @ copied).max() > 0.95
     assert (fit_topics(vectors.repartition(7)) == centres).all()
+
+
+def test_each_of_many_small_sources_has_its_own_weight(spark):
+    rows = [(i, f"s{i % 300}", "en" if i % 7 else "de", 1 + 9 * (i % 300 < 30)) for i in range(6000)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
+    found = {}
+    for at_once in (10**6, 0):
+        mixed = mix(frame, ["source", "lang"], F.col("n"), F.col("doc_id"), at_once=at_once)
+        shares = mixed.groupBy("source").agg(F.sum(F.col("n") * F.col("mix_weight")).alias("n")).collect()
+        found[at_once] = {r.source: r.n for r in shares}
+    assert found[0] == pytest.approx(found[10**6])
+    assert found[0]["s0"] / found[0]["s299"] == pytest.approx(10**0.7, rel=1e-3)
