@@ -2,7 +2,7 @@
 
 Token weights are raked until their totals by source, language and topic meet
 the targets, starting from what the corpus holds.  Each document is then kept
-with a probability in proportion to its cell's calibrated weight.
+with a probability in proportion to its cell's calibrated weight, up to one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from starmart.sources.tables import read_table
 #: So many combinations of values are raked as one array on the driver; more stay a table.
 AT_ONCE = 100_000
 OTHER = "(other)"
+#: Tokens to draw from ``documents``, as a share of all: cells wanted more often than they occur stay whole.
+BUDGET = 1.0
+#: Cells that are wanted for less than this share of all tokens together do not set the scale of probabilities.
+NO_SAY = 0.01
 #: Targets are the corpus' shares to this power: small sources gain, large ones stay larger.
 TEMPER = 0.7
 ROUNDS, CLOSE = 200, 1e-9
@@ -169,6 +173,19 @@ def _raked_by_joins(cells: DataFrame, names: list[str], goals: list[DataFrame])
     return fitted.select(*names, "n", (F.col("fitted") * total / F.col("n")).alias("mix_weight"))
 
 
+def _most_drawn(weighted: DataFrame) -> float:
+    """Budget at which the targets are met but for the rarest cells: one over the largest other weight."""
+    wanted = (F.col("n") * F.col("mix_weight")).alias("wanted")
+    steps = weighted.filter("mix_weight > 0").groupBy(F.floor(F.log2("mix_weight") * 64).alias("step"))
+    found = steps.agg(F.max("mix_weight").alias("most"), F.sum(wanted).alias("wanted")).collect()
+    left = NO_SAY * sum(row.wanted for row in found)
+    for row in sorted(found, key=lambda row: -row.step):
+        left -= row.wanted
+        if left < 0:
+            return 1 / row.most
+    return 1.0
+
+
 def mix(
     documents: DataFrame,
     columns: list[str],
@@ -176,6 +193,7 @@ def mix(
     key: Column,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     seed: int = 1,
+    budget: float | None = None,
     at_once: int = AT_ONCE,
 ) -> DataFrame:
     """Add ``mix_weight``, ``mix_probability`` and ``mix_selected`` to ``documents``.
@@ -184,7 +202,14 @@ def mix(
     ``columns``; there, all other values count as ``OTHER``.  In the other columns
     every value has its tempered share as target, however many there are.  Null
     counts as ``OTHER``.  The weight is the wanted over the present share of a
-    row's cell.  The largest weight has probability one, so no row is repeated.
+    row's cell.
+
+    ``budget`` is the number of tokens to draw, as a share of all.  The probability
+    is budget times weight, but at most one: no row is repeated, and a cell that
+    has fewer tokens than wanted stays whole.  Taking each selected row
+    mix_weight * budget / mix_probability times would meet the targets.  Without a
+    budget it is the largest one that meets the targets, tiny cells aside.
+
     The choice depends on ``key`` alone: rows with the same key and cell stay or
     go together.  Rows without tokens weigh nothing in the fit and follow their
     cell; a cell without any has weight zero.  Up to ``at_once`` combinations of values are raked as one array, more
@@ -198,8 +223,8 @@ def mix(
     goals = [_goal(cells, n, w) for n, w in zip(names, own)]
     small = prod(goal.count() for goal in goals) <= at_once
     weighted = _raked_at_once(cells, names, goals) if small else stored(_raked_by_joins(cells, names, goals), "weights")
-    most = weighted.agg(F.max("mix_weight")).first()[0] or 1.0
-    factors = weighted.select(*names, "mix_weight", (F.col("mix_weight") / most).alias("mix_probability"))
+    drawn_share = _most_drawn(weighted) if budget is None else budget
+    factors = weighted.select(*names, "mix_weight", F.least(F.lit(1.0), F.col("mix_weight") * drawn_share).alias("mix_probability"))
     drawn = documents.drop("mix_weight", "mix_probability", "mix_selected").select(
         "*", *groups, (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)).alias("_mix_draw")
     )
@@ -208,7 +233,9 @@ def mix(
     return mixed.withColumn("mix_selected", F.col("_mix_draw") < F.col("mix_probability")).drop(*names, "_mix_draw")
 
 
-def mix_documents(documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+def mix_documents(
+    documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, budget: float | None = BUDGET
+) -> DataFrame:
     """Mix documents (doc_id, text, lang, source) by source, language and topic.
 
     Adds mix_topic and mix_tokens (words of the text) to what ``mix`` adds.
@@ -219,7 +246,7 @@ def mix_documents(documents: DataFrame, targets: Mapping[str, Mapping[str, float
     described = stored(documents.withColumns({"mix_tokens": words.cast("long"), "_mix_vector": word_vector(text)}), "word-vectors")
     centres = fit_topics(described.select("_mix_vector"))
     described = described.withColumn("mix_topic", topic_of(centres, F.col("_mix_vector"))).drop("_mix_vector")
-    return mix(described, ["source", "lang", "mix_topic"], F.col("mix_tokens"), F.col("doc_id"), targets)
+    return mix(described, ["source", "lang", "mix_topic"], F.col("mix_tokens"), F.col("doc_id"), targets, budget=budget)
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,3 +52,13 @@ def test_each_of_many_small_sources_has_its_own_weight(spark):
         found[at_once] = {r.source: r.n for r in shares}
     assert found[0] == pytest.approx(found[10**6])
     assert found[0]["s0"] / found[0]["s299"] == pytest.approx(10**0.7, rel=1e-3)
+
+
+def test_one_rare_document_does_not_shrink_the_sample(spark):
+    rows = [(i, "ab"[i % 10 == 0], 5) for i in range(10_000)]
+    for budget, least in ((None, 0.4), (1.0, 0.85)):
+        kept = []
+        for extra in ([], [(-1, "rare", 5)]):
+            frame = spark.createDataFrame(rows + extra, "doc_id long, source string, n long")
+            kept.append(mix(frame, ["source"], F.col("n"), F.col("doc_id"), budget=budget).filter("mix_selected").count())
+        assert kept[1] == pytest.approx(kept[0], rel=0.02) and kept[1] > least * len(rows)
