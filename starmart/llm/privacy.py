@@ -30,6 +30,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 #: Characters on either side of an entity whose words may give it away.
 WINDOW = 80
+#: A word with a character on either side, so that no word cut by the window's end counts.
 WORD = r"(?<=[^\p{L}\p{M}])\p{L}[\p{L}\p{M}]*+(?=[^\p{L}\p{M}])"
 #: Share of an entity's information that a term may disclose before it is generalised, or removed.
 GENERALISE, REMOVE = 0.8, 0.95
@@ -45,7 +46,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _of_kind(text: Column, kind: str) -> Column:
-    matches = F.filter(located(text, PATTERNS[kind], around=WINDOW), lambda x: _valid(kind, x["value"]))
+    matches = F.filter(located(text, PATTERNS[kind], around=WINDOW + 1), lambda x: _valid(kind, x["value"]))
     return F.transform(
         matches, lambda x: F.struct(F.lit(kind).alias("kind"), *[x[c].alias(c) for c in ("start", "end", "value", "before", "after")])
     )
@@ -58,23 +59,25 @@ def find_entities(text: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*[F.when(may[kind], _of_kind(text, kind)) for kind in PATTERNS])))
 
 
-def disclosing_terms(entities: DataFrame, texts: DataFrame) -> DataFrame:
-    """Terms near entities with the share of the entity's information they disclose.
+def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms that disclose an entity, wherever they stand in the texts that hold it.
 
-    ``entities`` has row_key and entity (as ``find_entities`` gives them, one per
-    row); ``texts`` has text, the whole corpus.  A term counts only if it stands
-    near the entity in two different surroundings: copies of one passage tell
-    nothing new.  Returns row_key, start, end, disclosed for each occurrence.
+    ``found`` has row_key, text and entities (as ``find_entities`` gives them);
+    ``texts`` has text, the whole corpus.  How much a term discloses of an entity
+    follows from how often it stands near it, and counts only if it does so in two
+    different surroundings: copies of one passage tell nothing new.  Returns
+    row_key, start, end, disclosed for each occurrence outside of entities.
     """
+    entities = found.select("row_key", F.explode("entities").alias("entity"))
+    # A side that the window does not cut ends where the text does: a space stands for the character beyond.
+    before, after = F.col("entity.before"), F.col("entity.after")
     sides = F.array(
-        F.struct((F.col("entity.start") - F.length("entity.before")).alias("at"), F.col("entity.before").alias("side")),
-        F.struct(F.col("entity.end").alias("at"), F.col("entity.after").alias("side")),
+        F.when(F.length(before) <= WINDOW, F.concat(F.lit(" "), before)).otherwise(before),
+        F.when(F.length(after) <= WINDOW, F.concat(after, F.lit(" "))).otherwise(after),
     )
-    near = entities.select(
-        "row_key", F.col("entity.value").alias("entity"), F.xxhash64("entity.before", "entity.after").alias("place"), F.inline(sides)
-    )
-    near = near.withColumn("word", F.explode(located(F.col("side"), WORD, F.col("at")))).select(
-        "row_key", "entity", "place", F.lower("word.value").alias("term"), "word.start", "word.end"
+    near = entities.select("row_key", F.col("entity.value").alias("entity"), F.xxhash64(before, after).alias("place"), F.explode(sides).alias("side"))
+    near = near.withColumn("word", F.explode(F.regexp_extract_all("side", F.lit(WORD), F.lit(0)))).select(
+        "row_key", "entity", "place", F.lower("word").alias("term")
     )
     near = stored(near, "terms-near-entities")
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("term")).filter("term <> ''")
@@ -84,7 +87,17 @@ def disclosing_terms(entities: DataFrame, texts: DataFrame) -> DataFrame:
     around = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
     share = 1 + F.ln(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))) / F.ln((F.lit(total) + 1) / F.col("n_entity"))
     telling = pairs.filter("a <> b").join(around, "entity").join(counts, "term").select("entity", "term", share.alias("disclosed"))
-    return near.join(telling.filter(F.col("disclosed") >= GENERALISE), ["entity", "term"]).select("row_key", "start", "end", "disclosed")
+    telling = telling.filter(F.col("disclosed") >= GENERALISE)
+    holders = entities.select("row_key", F.col("entity.value").alias("entity")).distinct()
+    told = holders.join(telling, "entity").groupBy("row_key", "term").agg(F.max("disclosed").alias("disclosed"))
+    told = told.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosed"))).alias("told"))
+    # Terms are letters and marks only, so they need no quoting.
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.array_join(F.map_keys("told"), "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    places = found.join(told, "row_key").withColumn("pattern", pattern)
+    places = places.select("row_key", "told", "entities", F.explode(located(F.col("text"), F.col("pattern"))).alias("at"))
+    inside = F.exists("entities", lambda e: (e["start"] < F.col("at.end")) & (F.col("at.start") < e["end"]))
+    disclosed = F.coalesce(F.col("told")[F.lower("at.value")], F.array_max(F.map_values("told")))
+    return places.filter(~inside).select("row_key", "at.start", "at.end", disclosed.alias("disclosed"))
 
 
 def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -95,9 +108,10 @@ def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id")
     that order.  Null texts are empty; repeated rows have the same spans.
     """
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    found = stored(rows.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), find_entities(F.col("text")).alias("entities")), "entities")
-    single = found.filter(F.size("entities") > 0).select("row_key", F.explode("entities").alias("entity"))
-    terms = disclosing_terms(single, rows).groupBy("row_key", "start", "end").agg(F.max("disclosed").alias("disclosed"))
+    found = rows.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), find_entities(F.col("text")).alias("entities"), "text")
+    found = stored(found.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "entities")
+    holding = found.filter(F.size("entities") > 0).select("row_key", "text", "entities")
+    terms = disclosing_terms(holding, rows).groupBy("row_key", "start", "end").agg(F.max("disclosed").alias("disclosed"))
     span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosed")
     terms = terms.groupBy("row_key").agg(F.collect_list(span).alias("terms"))
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])

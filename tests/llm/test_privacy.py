@@ -57,11 +57,22 @@ def test_made_up_texts(spark):
 
 
 def test_terms_that_give_an_entity_away_are_replaced(spark):
-    # Invented names: "Quillfeather" stands beside one address wherever either occurs.
+    # Invented names: "Quillfeather" stands beside one address wherever either occurs, and so does the first word, "on".
     rows = [(i, f"on day {w} the {w}ly painter Quillfeather wrote from q@example.com about {w}er", 0) for i, w in enumerate(["blue", "red", "green"])]
     rows += [(i, "the painter wrote about the day and the sea from the hill " * 5, 0) for i in range(10, 40)]
     rows += [(50, None, 0), (51, "no data here", 0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     out = {r.doc_id: r.text for r in sanitised_documents(frame).collect()}
-    assert out[0] == "on day blue the bluely painter  wrote from [email] about blueer"
+    assert out[0] == " day blue the bluely painter  wrote from [email] about blueer"
     assert out[10] == rows[3][1] and out[50] is None and out[51] == "no data here"
+
+
+def test_terms_are_replaced_in_the_whole_text_and_at_its_ends(spark):
+    # Invented names and addresses.
+    far = "the painter wrote about the day and the sea from the hill " * 4
+    rows = [(i, f"Quillfeather {w} wrote from q@example.com to the {w}er {far}Quillfeather") for i, w in enumerate(["blue", "red", "green"])]
+    rows += [(i, f"{far}{w} r@example.com by {w}er Umbrawick") for i, w in enumerate(["old", "new", "odd"], 5)]
+    rows += [(i, far * 10) for i in range(10, 40)]
+    out = {r.doc_id: r.text for r in sanitised_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Quillfeather" in text or "Umbrawick" in text for text in out.values())
+    assert "[email]" in out[0] and out[10] == far * 10
