@@ -33,8 +33,6 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 PHRASE, NOTICE, REFERENCE, NAME = range(4)
 #: How sure a finding of each rank is.
 SURENESS = (1.0, 1.0, 0.9, 0.6)
-#: Texts without any of these are not looked at.
-STEMS = ("licen", "spdx", "copyright", "public domain", "cc by", "cc0", "permission", "redistribution", "free software", "warranty", "what the f")
 
 #: Openings of license texts, in their own words.
 NOTICES = [
@@ -112,6 +110,12 @@ def build_rules() -> list[Rule]:
 RULES = build_rules()
 
 
+def shortest_keywords(rules: list[Rule]) -> list[str]:
+    """Keywords of which one stands in every text that holds any keyword of ``rules``."""
+    every = sorted({k for r in rules for k in r.keywords}, key=lambda k: (len(k), k))
+    return [k for i, k in enumerate(every) if not any(shorter in k for shorter in every[:i])]
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words of letters, digits and all non-ASCII characters, each between single spaces."""
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " ")
@@ -161,7 +165,7 @@ def scan_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id")
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
     def counted(words: Column) -> Column:
-        may = reduce(or_, [F.contains(words, F.lit(stem)) for stem in STEMS])
+        may = reduce(or_, [F.contains(words, F.lit(k)) for k in shortest_keywords(RULES)])
         return F.struct((_spaces(words) - 1).alias("n_words"), F.when(may, words).alias("words"))
 
     # As a lambda's argument, the words are made once however often they are used.

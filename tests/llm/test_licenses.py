@@ -47,3 +47,10 @@ def test_made_up_texts(spark):
     labels = {r.doc_id: r.labels for r in found}
     assert labels[0] == "gpl-3" and labels[6] == "apache-2.0" and labels[3] == labels[5] == ""
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_names_alone_are_found(spark):
+    texts = {"Released under GPL-3.0": "gpl-3", "under Apache 2.0": "apache-2.0", "BSD 3-Clause": "bsd-3-clause", "Creative Commons Attribution 4.0": "cc-by-4.0"}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score > 0) for r in scan_licenses(frame).collect()}
+    assert found == {i: (label, True) for i, label in enumerate(texts.values())}
