@@ -29,7 +29,7 @@ from starmart.sources.tables import read_table
 
 LENGTH = 200
 #: Bytes of text that a task hashes at once; positions within them take 24 bits.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _AT = np.uint64((1 << 24) - 1)
 #: Suffixes that a bucket holds on average.
 BUCKET_SUFFIXES = 1_000_000
@@ -48,17 +48,18 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class Hashes:
-    """Hashes of the bytes from every position of a text on, for windows of powers of two."""
-
-    def __init__(self, data: bytes, widest: int):
-        now = _BYTES[np.frombuffer(data, np.uint8)]
-        self.by_width, width = {1: now}, 1
-        while width * 2 <= widest:
+    """Hashes of the bytes from every position of a text on, for windows of ``widths``, ascending powers of two."""
+
+    def __init__(self, data: bytes, *widths: int):
+        now, width = _BYTES[np.frombuffer(data, np.uint8)], 1
+        self.by_width, self.widest = {}, widths[-1]
+        while width < self.widest:
+            if width in widths:
+                self.by_width[width] = now
             after = np.zeros_like(now)
             after[:-width] = now[width:]
             now, width = _joined(now, after), width * 2
-            self.by_width[width] = now
-        self.widest = width
+        self.by_width[width] = now
 
     def of(self, at: np.ndarray, size: np.ndarray | int, width: int | None = None) -> np.ndarray:
         """Hash of ``size`` bytes at each position: up to three windows that cover them."""
@@ -105,7 +106,7 @@ def anchored(pieces: list[Piece], length: int) -> pa.RecordBatch:
     """Suffixes at anchors: hash of the leading half passage and of the whole stretch."""
     lead = length // 2
     data = b"".join(data for *_, data in pieces)
-    hashes = Hashes(data, length)
+    hashes = Hashes(data, _power(lead), _power(length))
     at, piece, start = _starts(pieces, length)
     leads = hashes.of(np.arange(len(data) - lead + 1), lead, _power(lead))
     lowest = _lowest(leads & ~_AT | np.arange(len(leads), dtype=np.uint64), length - lead + 1)
@@ -118,7 +119,7 @@ def anchored(pieces: list[Piece], length: int) -> pa.RecordBatch:
 
 def single(pieces: list[Piece], length: int) -> pa.RecordBatch:
     """A suffix for every passage of the pieces: hashes of its beginning and of the whole passage."""
-    hashes = Hashes(b"".join(data for *_, data in pieces), length)
+    hashes = Hashes(b"".join(data for *_, data in pieces), _power(length))
     at, piece, start = _starts(pieces, length)
     return _suffixes(hashes.by_width[hashes.widest][at], hashes.of(at, length), pieces, piece, start, np.ones(len(at)))
 
