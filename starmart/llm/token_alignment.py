@@ -32,10 +32,11 @@ from starmart.sources.tables import read_table
 
 #: A single space between words; U+180E is white space to some tokenizers only.
 _CUT = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
+_OTHER_SPACE = re.compile(r"[^\S \n]|\u180e")
 #: Words that are encoded as one text.
 CHUNK_WORDS = 500
 #: Bytes of words and their alignments that a task remembers before it starts anew.
-REMEMBERED_BYTES = 96_000_000
+REMEMBERED_BYTES = 144_000_000
 SLICE_CHARS = 2_000_000
 #: Pairs of ids whose counts every task holds: those with at least this part of all links.  The others are joined.
 FREQUENT_PAIRS = 1 << 20
@@ -46,10 +47,9 @@ Word = tuple[int, int, int, bytes, bytes]
 
 def words_of(text: str) -> list[str]:
     """Cut a text before the single spaces between its words, without those spaces."""
-    words = text.split(" ")
-    if "\u180e" in text or "" in words or any(w[0].isspace() or w[-1].isspace() for w in words):
+    if text[0].isspace() or text[-1].isspace() or "  " in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
         return _CUT.split(text)
-    return words
+    return text.split(" ")
 
 
 def token_ends(coarse: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -79,6 +79,11 @@ class Aligner:
         ]
         if any(b" " in token.lstrip(b" ") for token in self.b_tokens):
             raise ValueError("the second tokenizer has pieces that span words")
+        # Each id as text, by what follows it: a further id of its side, or what comes after that side.
+        count = max(len(self.a_tokens), len(self.b_tokens))
+        self.shown = [f"{i}{mark}" for mark in ",|;" for i in range(count)]
+        self.shown_sizes = np.fromiter(map(len, self.shown), np.int64, 3 * count)
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_tokens, self.b_tokens))
         self.known: dict[str, Word | None] = {}
         self.held = 0
 
@@ -88,8 +93,8 @@ class Aligner:
             self.known.clear()
             self.held = 0
         new = [w for w in words if w not in self.known]
-        alone = [w for w in new if not w or _edge(w[0]) or _edge(w[-1])]
-        joint = [w for w in new if w and not _edge(w[0]) and not _edge(w[-1])]
+        alone = [w for w in new if len(w.strip()) < len(w)]  # white space beside other words would join theirs
+        joint = [w for w in new if len(w.strip()) == len(w)]
         for chunk in chain(([w] for w in alone), (joint[i : i + CHUNK_WORDS] for i in range(0, len(joint), CHUNK_WORDS))):
             self._align(chunk)
 
@@ -97,42 +102,47 @@ class Aligner:
         text = " " + " ".join(words)
         data = text.encode()
         left, right = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a, b = np.array(left.ids, np.int64), np.array([piece.id for piece in right], np.int64)
-        a_bytes, b_bytes = [self.a_tokens[i] for i in left.ids], [self.b_tokens[i] for i in b.tolist()]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
+        a_ids, b_ids = left.ids, [piece.id for piece in right]
+        joined = (b"".join(map(tokens.__getitem__, ids)) for tokens, ids in ((self.a_tokens, a_ids), (self.b_tokens, b_ids)))
+        if any(found != data for found in joined):
             if len(words) == 1:
                 self.known[words[0]] = None
             else:
                 self._align(words[: len(words) // 2])
                 self._align(words[len(words) // 2 :])
             return
-        ends = np.array([end for _, end in left.offsets])
+        a, b = np.array(a_ids), np.array(b_ids)
+        ends = np.fromiter(chain.from_iterable(left.offsets), np.int64, 2 * len(a))[1::2]
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         if len(data) > len(text):
-            starts = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
-            ends = np.append(np.flatnonzero(starts), len(data))[ends]
-        a_ends = token_ends(ends, np.fromiter(map(len, a_bytes), np.int64, len(a)))
+            starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+            ends, word_ends = starts[ends], starts[word_ends]
+        a_ends = token_ends(ends, self.a_sizes[a])
         # The second tokenizer adds the first space itself and does not count it.
-        b_ends = token_ends(np.array([piece.end for piece in right]) + 1, np.fromiter(map(len, b_bytes), np.int64, len(b)))
+        b_ends = token_ends(np.array([piece.end for piece in right]) + 1, self.b_sizes[b])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_cuts, b_cuts = (np.append(0, np.searchsorted(x, cuts, side="right")) for x in (a_ends, b_ends))
+        a_group, b_group = (np.repeat(np.arange(len(cuts)), np.diff(x)) for x in (a_cuts, b_cuts))
         # Every token of a is repeated for each token of b in its group.
-        group = np.repeat(np.arange(len(cuts)), np.diff(a_cuts))
-        times = np.diff(b_cuts)[group]
+        times = np.diff(b_cuts)[a_group]
         within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        pairs = np.repeat(a, times) << _SHIFT | b[np.repeat(b_cuts[group], times) + within]
+        pairs = (np.repeat(a, times) << _SHIFT | b[np.repeat(b_cuts[a_group], times) + within]).tobytes()
         links = np.append(0, np.cumsum(np.diff(a_cuts) * np.diff(b_cuts)))
-        a_names, b_names, a_at, b_at = list(map(str, left.ids)), list(map(str, b.tolist())), a_cuts.tolist(), b_cuts.tolist()
-        names = [
-            ",".join(a_names[a_at[i] : a_at[i + 1]]) + "|" + ",".join(b_names[b_at[i] : b_at[i + 1]]) for i in range(len(cuts))
-        ]
-        word_ends = np.cumsum([1 + len(w.encode()) for w in words])
-        first = 0
-        for word, last in zip(words, np.searchsorted(cuts, word_ends, side="right").tolist()):
-            own = pairs[links[first] : links[last]].tobytes()
-            shown = ";".join(names[first:last]).encode()
-            self.known[word] = (a_at[last] - a_at[first], b_at[last] - b_at[first], last - first, own, shown)
-            self.held += 400 + 4 * len(word) + len(own) + len(shown)
-            first = last
+        # A group's ids are written one side after the other.
+        shown, count = np.empty(len(a) + len(b), np.int64), len(self.shown) // 3
+        shown[np.arange(len(a)) + b_cuts[a_group]] = a + count * (np.append(a_group[1:], -1) != a_group)
+        shown[np.arange(len(b)) + a_cuts[b_group + 1]] = b + 2 * count * (np.append(b_group[1:], -1) != b_group)
+        names = "".join(map(self.shown.__getitem__, shown.tolist())).encode()
+        name_ends = np.append(0, np.cumsum(self.shown_sizes[shown]))
+
+        last = np.append(0, np.searchsorted(cuts, word_ends, side="right"))
+        at = [x[last] for x in (a_cuts, b_cuts)]
+        numbers = zip(*(np.diff(x).tolist() for x in (*at, last)))
+        pair_at, name_at = (8 * links[last]).tolist(), name_ends[at[0] + at[1]].tolist()
+        own = map(pairs.__getitem__, map(slice, pair_at, pair_at[1:]))
+        written = map(names.__getitem__, map(slice, name_at, name_at[1:]))
+        self.known.update((word, (*n, x, y)) for word, n, x, y in zip(words, numbers, own, written))
+        self.held += 400 * len(words) + 4 * len(text) + len(pairs) + len(names)
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Per text: numbers of tokens of a and b and of groups, links as packed pairs, digest of the groups."""
@@ -144,11 +154,7 @@ class Aligner:
                 yield 0, 0, 0, b"", ""
             else:
                 a, b, groups, pairs, shown = zip(*found)
-                yield sum(a), sum(b), sum(groups), b"".join(pairs), hashlib.sha256(b";".join(shown)).hexdigest()
-
-
-def _edge(char: str) -> bool:
-    return char.isspace() or char == "\u180e"
+                yield sum(a), sum(b), sum(groups), b"".join(pairs), hashlib.sha256(b"".join(shown)[:-1]).hexdigest()
 
 
 def _slices(texts: list[str | None]) -> Iterator[list[str]]:
