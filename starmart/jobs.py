@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
 from starmart.plans import checks as C
+from starmart.plans import history as H
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as I
 from starmart.plans import reports as R
+from starmart.plans import report_refresh as RR
 from starmart.plans import report_store as RS
 from starmart.plans import staging as S
 from starmart.plans import warehouse as W
@@ -64,7 +66,7 @@ def _stored_report(spark: SparkSession, table: str, report: DataFrame) -> DataFr
     """Store a report in the order of its declared sort key and return what is stored."""
     folder = new_work_dir(spark, table)
     RS.write_sorted(report, folder, table)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).orderBy(*RS.sort_columns(table))  # files are not read in order
 
 
 def report_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,3 +377,22 @@ def incremental_star_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     star.seed({t: f"{base}/{t}" for t in STAR_TABLES})
     star.merge(read_raw(spark, source_dir, "raw_data_delta"))
     return star.table("dim_customer", flag_added=True)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history of customer details from staging, then merge the new batch into it."""
+    history = H.CustomerHistory(spark, new_work_dir(spark, "customer-history"))
+    history.merge(read_raw(spark, source_dir))
+    history.merge(read_raw(spark, source_dir, "raw_data_delta"))
+    return history.periods()
+
+
+def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the reports, merge the new batch into the star and refresh them; what changed in each."""
+    base, root = star_folder_for(spark, source_dir), new_work_dir(spark, "refresh")
+    star = INC.AppendOnlyStar(spark, f"{root}/star")
+    star.seed({t: f"{base}/{t}" for t in STAR_TABLES})
+    reports = RR.StoredReports(spark, f"{root}/reports", star)
+    reports.refresh()
+    star.merge(read_raw(spark, source_dir, "raw_data_delta"))
+    return reports.refresh()

@@ -15,7 +15,7 @@ ascending, NULLs last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import (
@@ -33,22 +33,49 @@ from starmart.operators.ranking import bottom_k, top_k
 Star = dict[str, DataFrame]
 
 
+#: Foreign keys by which the reports total the facts.
+TOTALS: dict[str, list[str]] = {
+    "totals_by_product": ["product_id"],
+    "totals_by_customer": ["customer_id"],
+    "totals_by_store": ["store_id"],
+    "totals_by_supplier": ["supplier_id"],
+    "totals_by_supplier_and_product": ["supplier_id", "product_id"],
+}
+MONTHS = "totals_by_month"
+_SUMS = ("facts", "units", "sized", "revenue", "priced")
+
+
+def fact_totals(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-key totals of the facts whose keys are all non-NULL; they can be added up later."""
+    return fact.dropna(subset=keys).groupBy(*keys).agg(*_totals())
+
+
+def month_totals(fact: DataFrame) -> DataFrame:
+    """The same totals per calendar month; undated facts make up one more row."""
+    return fact.groupBy(date_year("sale_date").alias("year"), date_month("sale_date").alias("month")).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("quantity").alias("units"),
+        F.count("quantity").alias("sized"),
+        F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("priced"),
+    ]
+
+
+def added_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """Totals of two sets of facts, from the totals of each."""
+    keys = [c for c in totals.columns if c not in _SUMS]
+    types = dict(totals.dtypes)
+    return totals.unionByName(more).groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in _SUMS])
+
+
 def _fact_by(star: Star, keys: list[str]) -> DataFrame:
-    """Per-key partial totals of the facts whose keys are all non-NULL."""
-    fact = star["fact_sales"]
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (
-        fact.where(cond)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("facts"),
-            F.sum("quantity").alias("units"),
-            F.sum("total_price").alias("revenue"),
-            F.count("total_price").alias("priced"),
-        )
-    )
+    """Totals by foreign key: those stored beside the star if there are any, else from its facts."""
+    name = next(name for name, by in TOTALS.items() if by == keys)
+    return star[name] if name in star else fact_totals(star["fact_sales"], keys)
 
 
 # ---------------------------------------------------------------- products
@@ -297,39 +324,30 @@ def report_country_customers(star: Star) -> DataFrame:
 # ---------------------------------------------------------------- time
 
 
-def _dated(star: Star) -> DataFrame:
-    return star["fact_sales"].select(
-        date_year("sale_date").alias("year"),
-        date_month("sale_date").alias("month"),
-        "quantity",
-        "total_price",
-    )
+def _by_month(star: Star) -> DataFrame:
+    return star[MONTHS] if MONTHS in star else month_totals(star["fact_sales"])
 
 
 def report_time_sales(star: Star) -> DataFrame:
     """Revenue and average units per sale per calendar month, in date order (NULL first)."""
+    average = F.when(F.col("sized") > 0, F.col("units") / F.col("sized"))
     return (
-        _dated(star)
-        .groupBy("year", "month")
-        .agg(
-            money(F.sum("total_price")).alias("monthly_revenue"),
-            F.avg(F.col("quantity").cast("double")).alias("avg_order_size"),
-        )
+        _by_month(star)
+        .select("year", "month", money("revenue").alias("monthly_revenue"), average.alias("avg_order_size"))
         .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     )
 
 
 def report_yearly_revenue(star: Star) -> DataFrame:
-    return _dated(star).groupBy("year").agg(money(F.sum("total_price")).alias("yearly_revenue"))
+    return _by_month(star).groupBy("year").agg(money(F.sum("revenue")).alias("yearly_revenue"))
 
 
 def monthly_revenue(star: Star) -> DataFrame:
     """Decimal revenue per dated calendar month with a running month number."""
     return (
-        _dated(star)
+        _by_month(star)
         .where(F.col("year").isNotNull())
-        .groupBy("year", "month")
-        .agg(F.sum("total_price").alias("revenue"))
+        .select("year", "month", "revenue")
         .withColumn("period", F.col("year") * 12 + F.col("month") - 1)
     )
 
@@ -345,7 +363,7 @@ def revenue_period_comparison(star: Star, lag: int = 1) -> DataFrame:
 
 def yearly_revenue_comparison(star: Star) -> DataFrame:
     """Each year's revenue against the calendar year before it; NULL where that year has no sales."""
-    years = _dated(star).where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("total_price").alias("revenue"))
+    years = _by_month(star).where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("revenue").alias("revenue"))
     return _compared(years.withColumn("period", F.col("year")), 1, ["year"])
 
 
@@ -466,18 +484,3 @@ def report_supplier_country_revenue(star: Star) -> DataFrame:
     )
     return per.groupBy("country").agg(money(F.sum("revenue")).alias("country_revenue"))
 
-
-REPORTS = {
-    "report_product_sales": report_product_sales,
-    "report_category_revenue": report_category_revenue,
-    "report_customer_sales": report_customer_sales,
-    "report_country_customers": report_country_customers,
-    "report_time_sales": report_time_sales,
-    "report_yearly_revenue": report_yearly_revenue,
-    "report_store_sales": report_store_sales,
-    "report_city_revenue": report_city_revenue,
-    "report_country_store_revenue": report_country_store_revenue,
-    "report_supplier_sales": report_supplier_sales,
-    "report_supplier_country_revenue": report_supplier_country_revenue,
-    "report_product_quality": report_product_quality,
-}

@@ -135,6 +135,22 @@ REPORT_SORT_KEYS: dict[str, list[str]] = {
     "report_product_quality": ["avg_rating"],
 }
 
+# What identifies a row of each report.
+REPORT_KEYS: dict[str, list[str]] = {
+    "report_product_sales": ["product_name", "category"],
+    "report_category_revenue": ["category"],
+    "report_customer_sales": ["customer_id"],
+    "report_country_customers": ["country"],
+    "report_time_sales": ["year", "month"],
+    "report_yearly_revenue": ["year"],
+    "report_store_sales": ["store_id"],
+    "report_city_revenue": ["city"],
+    "report_country_store_revenue": ["country"],
+    "report_supplier_sales": ["supplier_id"],
+    "report_supplier_country_revenue": ["country"],
+    "report_product_quality": ["product_name", "category"],
+}
+
 # Unsigned columns of the report store and their widths in bits.
 REPORT_UNSIGNED: dict[str, int] = {
     "customer_id": 64,
