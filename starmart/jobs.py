@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
 from starmart.plans import checks as C
+from starmart.plans import customers as CU
 from starmart.plans import history as H
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as I
 from starmart.plans import reports as R
+from starmart.plans import report_export as RE
 from starmart.plans import report_refresh as RR
 from starmart.plans import report_store as RS
 from starmart.plans import staging as S
@@ -396,3 +398,30 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFram
     reports.refresh()
     star.merge(read_raw(spark, source_dir, "raw_data_delta"))
     return reports.refresh()
+
+
+# ------------------------------------------------------------------ customers, seasons, exports
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.cohort_retention(_star(spark, source_dir))
+
+
+def customer_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the map from customers to masters beside the star, which stays as it is."""
+    target = new_work_dir(spark, "customer-identities")
+    CU.identity_map(_star(spark, source_dir)["dim_customer"]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.product_recommendations(_star(spark, source_dir))
+
+
+def revenue_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.revenue_seasonality(_star(spark, source_dir))
+
+
+def report_document_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the twelve reports as JSON documents; returns the documents written."""
+    return RE.export_documents(RS.build_reports(_star(spark, source_dir)), new_work_dir(spark, "report-documents"))

@@ -15,7 +15,7 @@ ascending, NULLs last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import (
@@ -367,6 +367,23 @@ def yearly_revenue_comparison(star: Star) -> DataFrame:
     return _compared(years.withColumn("period", F.col("year")), 1, ["year"])
 
 
+def revenue_seasonality(star: Star) -> DataFrame:
+    """Each month of the year against an average month; months without revenue count in no mean."""
+    months = monthly_revenue(star).groupBy("month").agg(
+        F.count(F.lit(1)).alias("years"), F.sum("revenue").alias("total"), F.count("revenue").alias("counted")
+    )
+    whole = Window.partitionBy()  # over twelve rows at most
+    average, overall = (money(total) / n for total, n in (
+        (F.col("total"), F.col("counted")), (F.sum("total").over(whole), F.sum("counted").over(whole))
+    ))
+    return months.select(
+        "month",
+        "years",
+        F.when(F.col("counted") > 0, average).alias("avg_revenue"),
+        F.when((F.col("counted") > 0) & (F.sum("total").over(whole) != 0), average / overall).alias("seasonal_index"),
+    )
+
+
 def _compared(totals: DataFrame, lag: int, keys: list[str]) -> DataFrame:
     """Revenue per numbered ``period`` with that of ``lag`` periods before, the change and its ratio."""
     prev = totals.select(
