@@ -15,6 +15,7 @@ from starmart.plans import analytics as A
 from starmart.plans import batches as B
 from starmart.plans import checks as C
 from starmart.plans import customers as CU
+from starmart.plans import deliveries as D
 from starmart.plans import history as H
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as I
@@ -276,6 +277,18 @@ def csv_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.file_report(_csv_lines(spark, source_dir))
 
 
+def csv_malformed_line_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.line_positions(_csv_lines(spark, source_dir))
+
+
+def csv_rejection_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered files in four loads, in order of arrival; the log of rejected files."""
+    deliveries = D.Deliveries(spark, new_work_dir(spark, "deliveries"))
+    for lines in D.by_arrival(_csv_lines(spark, source_dir), 4):
+        deliveries.load(lines)
+    return deliveries.rejected()
+
+
 def staging_truncate_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the same files twice into one staging table; it ends as after one load."""
     root = new_work_dir(spark, "staging")

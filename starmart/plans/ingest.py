@@ -9,6 +9,9 @@ staging column it maps to (by position):
 * dates are ``M/D/YYYY`` or ``YYYY-MM-DD`` and must exist;
 * strings must not exceed their column's length limit.
 
+A record that goes on for more lines than ``csv_text.RECORD_LINES``, as after a
+stray quote, fails without a look at its fields.
+
 NULL (unquoted empty) and empty (quoted empty) values never fail; in a typed
 column both become NULL.  A record with other than 47 fields fails as a whole.
 A file with any failing record contributes no rows; the others load.  All
@@ -118,7 +121,7 @@ def _reason_for(v: Column, spec: Column) -> Column:
 def checked_records(lines: DataFrame, small_files: bool | None = None) -> DataFrame:
     """Every data record with its raw fields, field count and per-column failures.
 
-    Columns: file_name, received_at, line_no, text, n_fields, v (47 values or
+    Columns: file_name, received_at, line_no, last_line, text, n_fields, v (47 values or
     NULL when the count is wrong), failures (array of (column_name, reason) in
     column order), bad.
 
@@ -133,8 +136,9 @@ def checked_records(lines: DataFrame, small_files: bool | None = None) -> DataFr
         "file_name",
         "received_at",
         "line_no",
+        "last_line",
         "text",
-        F.size(tokens).alias("n_fields"),
+        F.coalesce(F.size(tokens), F.lit(0)).alias("n_fields"),
         F.when(F.size(tokens) == N_FIELDS, F.transform(tokens, field_value)).alias("v"),
     )
     checks = F.zip_with(
@@ -209,19 +213,24 @@ def file_report(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame
     )
 
 
+def first_failure() -> list[Column]:
+    """The column and the reason of a bad record's first failure."""
+    counted, first = F.col("n_fields") == N_FIELDS, F.get("failures", F.lit(0))
+    return [
+        F.when(counted, first["column_name"]).alias("column_name"),
+        F.when(counted, first["reason"]).otherwise(F.lit("field_count")).alias("reason"),
+    ]
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """One row per bad record: where it sits, the first reason it fails and its raw text."""
-    checked = checked_records(lines).where("bad")
-    first = F.col("failures")[0]
-    return checked.select(
-        "file_name",
-        "line_no",
-        F.when(F.col("n_fields") == N_FIELDS, first["column_name"]).alias("column_name"),
-        F.when(F.col("n_fields") != N_FIELDS, F.lit("field_count"))
-        .otherwise(first["reason"])
-        .alias("reason"),
-        F.col("text").alias("raw_text"),
-    )
+    bad = checked_records(lines).where("bad")
+    return bad.select("file_name", "line_no", *first_failure(), F.col("text").alias("raw_text"))
+
+
+def line_positions(lines: DataFrame) -> DataFrame:
+    """First and last line of every data record, and whether it is malformed."""
+    return checked_records(lines).select("file_name", F.col("line_no").alias("first_line"), "last_line", F.col("bad").alias("malformed"))
 
 
 def type_violations(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def _quote_parity(line: Column) -> Column:
 
 
 CHUNK_LINES = 1 << 16
+#: Lines that a record can have.  A stray quote joins all lines up to the next one, or to the file's end.
+RECORD_LINES = 10_000
 
 
 def files_fit_one_chunk(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> bool:
@@ -93,12 +95,13 @@ def _chunk_carries(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 
 def csv_records(
-    lines: DataFrame, chunk_lines: int = CHUNK_LINES, single_chunk: bool | None = None
+    lines: DataFrame, chunk_lines: int = CHUNK_LINES, single_chunk: bool | None = None, record_lines: int = RECORD_LINES
 ) -> DataFrame:
-    """One row per CSV record: ``file_name, received_at, line_no, text, is_header``.
+    """One row per CSV record: ``file_name, received_at, line_no, last_line, text, is_header``.
 
-    ``line_no`` is the record's first line; ``text`` joins the record's lines
-    with a line break.
+    ``line_no`` and ``last_line`` are the record's first and last line; ``text``
+    joins its lines with a line break.  A record of more than ``record_lines``
+    lines is known by its range only: its text is NULL, and no task gathers it.
 
     A file's lines are cut into chunks of ``chunk_lines`` consecutive lines;
     running quantities are computed inside a chunk plus a carry from the
@@ -130,20 +133,19 @@ def csv_records(
             ),
         )
     )
-    joined = F.array_join(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]
-        ),
-        "\n",
-    )
+    # collect_list skips NULLs, so what is beyond the limit is dropped before the shuffle.
+    within = F.when(F.col("line_no") - F.col("_start") < record_lines, F.struct("line_no", "line"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(within)), lambda s: s["line"]), "\n")
     return marked.groupBy("file_name", F.col("_start").alias("line_no")).agg(
         F.min("received_at").alias("received_at"),
+        F.max("line_no").alias("last_line"),
         joined.alias("text"),
     ).select(
         "file_name",
         "received_at",
         F.col("line_no").cast("int").alias("line_no"),
-        "text",
+        F.col("last_line").cast("int").alias("last_line"),
+        F.when(F.col("last_line") - F.col("line_no") < record_lines, F.col("text")).alias("text"),
         (F.col("line_no") == 1).alias("is_header"),
     )
 

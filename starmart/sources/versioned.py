@@ -94,6 +94,12 @@ class VersionedTables:
         except AnalysisException:
             return None
 
+    def folders(self) -> list[str]:
+        """The folders of all committed versions, for tables whose versions add up."""
+        if self.last_commit() is None:
+            return []
+        return [row["folder"] for row in self.spark.read.parquet(self._commits).select("folder").collect()]
+
     def new_folder(self) -> tuple[str, str]:
         version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
         return version, f"{self.root}/v-{version}"
