@@ -15,6 +15,7 @@ import os
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -32,9 +33,11 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 UNEVEN = regex.compile(r"^\s|\s$|\s\s|[^\S \n]")
 #: A word is frequent if it makes up this share of all words, so a lexicon has at most 500,000.
 FREQUENT_SHARE = 2e-6
-#: Words that a task remembers before it starts anew.
-REMEMBERED = 400_000
-SLICE_CHARS = 4_000_000
+#: Bytes of words, with their ids or counts, that a task remembers before it starts anew.
+REMEMBERED_BYTES = 64_000_000
+#: What a remembered word takes besides its characters.
+WORD_BYTES = 220
+SLICE_CHARS = 1_000_000
 #: Bytes of a piece beyond which it is merged by itself.
 LONG_PIECE = 300
 
@@ -212,6 +215,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: np.ndarray | None = None):
         self.vocabulary, self.lexicon, self.known = vocabulary, lexicon, {}  # ids as packed 32-bit integers
+        self.held = 0
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def units(self, text: str) -> list[str]:
@@ -230,9 +234,11 @@ class Encoder:
 
     def learn(self, units: set[str]) -> None:
         """Look up units not met before in the lexicon; merge the others exactly."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         new = [u for u in units if u not in self.known]
+        self.held += WORD_BYTES * len(new) + 4 * sum(map(len, new))
         if self.lexicon is not None:
             found = look_up(self.lexicon, [u.encode() for u in new])
             self.known.update((u, np.array(ids, np.int32).tobytes()) for u, ids in zip(new, found) if ids)
@@ -281,7 +287,7 @@ def frequent_words(documents: DataFrame, vocabulary: Vocabulary, text: str = "te
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 counts.update(u for u in encoder.units(value or "") if u[:1] != "\t" and len(u) < 100)
-            if len(counts) > REMEMBERED:
+            if WORD_BYTES * len(counts) > REMEMBERED_BYTES:
                 yield pa.record_batch({"word": pa.array(counts), "n": pa.array(counts.values(), pa.int64())})
                 counts.clear()
         yield pa.record_batch({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
@@ -341,12 +347,23 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     """Encode and decode all ``documents``: token count and digests of ids and decoded text.
 
     ``tokenizer_dir`` holds byte_bpe_50k.json; by default TOKENIZER_DIR names it.
+    Both directions run in one function, so that ids never leave their task.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode(read_table(spark, source_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(spark, path).cast("binary"), 256).alias("decoded_sha256"),
-    )
+    vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    documents = read_table(spark, source_dir, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
+    lexicon, shared = build_lexicon(documents, vocabulary), spark.sparkContext.broadcast(vocabulary)
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value, shared_array(lexicon, "int64"))
+        tokens, names = shared.value.tokens, [str(i) for i in range(len(shared.value.tokens))]
+        for batch in batches:
+            rows = []
+            for ids in chain.from_iterable(map(encoder.encode, _slices([t or "" for t in batch.column("text").to_pylist()]))):
+                ids = ids.tolist()
+                written = ",".join(map(names.__getitem__, ids)).encode()
+                text = b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace").encode()
+                rows.append((len(ids), sha256(written).hexdigest(), sha256(text).hexdigest()))
+            if rows:
+                yield pa.record_batch([batch.column("doc_id"), *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return documents.mapInArrow(digested, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
