@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -13,13 +14,33 @@ from pyspark.sql import functions as F
 from starmart.session import new_work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
+_PASSING: list[list[str]] = []
+
+
+def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, which cuts its lineage.
+
+    Within ``passing_tables`` the table is deleted at the end, unless it is ``lasting``.
+    """
     path = new_work_dir(df.sparkSession, purpose)
+    if _PASSING and not lasting:
+        _PASSING[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stored`` writes in this block once it ends; what is needed later must be ``lasting``."""
+    _PASSING.append([])
+    try:
+        yield
+    finally:
+        for name in _PASSING.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def row_key(key: Column, text: Column) -> Column:
     """Equal for rows that are equal in key and text."""
     return F.concat_ws("-", key.cast("string"), F.hex(F.xxhash64(text)), F.hex(F.hash(text)))

@@ -25,3 +25,13 @@ def test_repeated_and_null_rows(spark):
     assert sorted((r.doc_id for r in found.collect()), key=str) == [1, 4, None]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_columns_of_any_name_stay_as_they_are(spark, small_dir):
+    names = ["clean", "language", "confidence", "accepted", "mix_tokens", "mix_topic", "row_key", "columns_aside", "rows"]
+    docs = read_table(spark, small_dir, "documents").selectExpr("*", *[f"concat('{n}', doc_id) as {n}" for n in names])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "test")
+        assert docs.columns == columns, name
+        assert docs.count() > 0 and docs.filter(" or ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).count() == 0, name
