@@ -106,7 +106,7 @@ class SortedLists:
         rows: np.ndarray | slice = slice(None)
         if least is not None:
             depth = self.stop(query.astype(np.float64), least)
-            if depth * np.count_nonzero(query) < len(self.ids):
+            if depth * max(np.count_nonzero(query), 1) < len(self.ids):
                 rows = self.met(query, depth)
         scores, found = self.scores(query, rows), self.ids[rows]
         other = found != own
