@@ -51,59 +51,81 @@ NOTICES = [
     ("boost-1.0", "boost software license", r"distributed under the boost software license version 1 0"),
     ("proprietary", "copyright", r"copyright(?: \S+){0,8}? all rights reserved"),
 ]
-#: Licenses by label: their names once punctuation is gone, then their versions.
+#: Licenses by label: names that mean nothing else, names that are also words, companies or leagues, and
+#: versions; all once punctuation is gone.
 NAMES = {
-    "agpl": ("gnu affero general public license|affero general public license|agpl", "3"),
-    "lgpl": ("gnu lesser general public license|gnu library general public license|lgpl", "2 1|2|3"),
-    "gpl": ("gnu general public license|general public license|gnu gpl|gpl", "1|2|3"),
-    "gfdl": ("gnu free documentation license|gfdl", "1 1|1 2|1 3"),
-    "apache": ("apache software license|apache license|apache", "1 0|1 1|2 0|2"),
-    "mpl": ("mozilla public license|mpl", "1 0|1 1|2 0"),
-    "epl": ("eclipse public license|epl", "1 0|2 0"),
-    "eupl": ("european union public licence|european union public license|eupl", "1 0|1 1|1 2"),
-    "cddl": ("common development and distribution license|cddl", "1 0|1 1"),
-    "cpl": ("common public license", "1 0"),
-    "osl": ("open software license|osl", "1 0|2 0|2 1|3 0"),
-    "afl": ("academic free license|afl", "1 2|2 0|2 1|3 0"),
-    "artistic": ("perl artistic license|artistic license", "1 0|2 0"),
-    "bsl": ("boost software license", "1 0"),
-    "busl": ("business source license|busl", "1 0|1 1"),
-    "ofl": ("sil open font license|open font license|ofl", "1 0|1 1"),
-    "odbl": ("open data commons open database license|open database license|odbl", "1 0"),
-    "ms-pl": ("microsoft public license|ms pl", ""),
-    "ms-rl": ("microsoft reciprocal license|ms rl", ""),
-    "mit": ("mit|expat", ""),
-    "isc": ("isc", ""),
-    "zlib": ("zlib libpng|zlib", ""),
-    "bsd": ("new bsd|simplified bsd|modified bsd|bsd", "2 clause|3 clause|4 clause"),
-    "python": ("python software foundation|psf", "2"),
-    "postgresql": ("postgresql", ""),
-    "php": ("php", "3 0|3 01"),
-    "unlicense": ("unlicense", ""),
-    "cc0": ("creative commons zero|cc0", "1 0"),
-    "cc-by-nc-nd": ("creative commons attribution noncommercial noderivatives|cc by nc nd", "2 0|2 5|3 0|4 0"),
-    "cc-by-nc-sa": ("creative commons attribution noncommercial sharealike|cc by nc sa", "2 0|2 5|3 0|4 0"),
-    "cc-by-nc": ("creative commons attribution noncommercial|cc by nc", "2 0|2 5|3 0|4 0"),
-    "cc-by-nd": ("creative commons attribution noderivatives|cc by nd", "2 0|2 5|3 0|4 0"),
-    "cc-by-sa": ("creative commons attribution sharealike|cc by sa", "2 0|2 5|3 0|4 0"),
-    "cc-by": ("creative commons attribution|cc by", "2 0|2 5|3 0|4 0"),
+    "agpl": ("gnu affero general public license|affero general public license|agpl", "", "3"),
+    "lgpl": ("gnu lesser general public license|gnu library general public license|lgpl", "", "2 1|2|3"),
+    "gpl": ("gnu general public license|general public license|gnu gpl|gpl", "", "1|2|3"),
+    "gfdl": ("gnu free documentation license|gfdl", "", "1 1|1 2|1 3"),
+    "apache": ("apache software license|apache license", "apache", "1 0|1 1|2 0|2"),
+    "mpl": ("mozilla public license", "mpl", "1 0|1 1|2 0"),
+    "epl": ("eclipse public license", "epl", "1 0|2 0"),
+    "eupl": ("european union public licence|european union public license|eupl", "", "1 0|1 1|1 2"),
+    "cddl": ("common development and distribution license|cddl", "", "1 0|1 1"),
+    "cpl": ("common public license", "cpl", "1 0"),
+    "osl": ("open software license", "osl", "1 0|2 0|2 1|3 0"),
+    "afl": ("academic free license", "afl", "1 2|2 0|2 1|3 0"),
+    "artistic": ("perl artistic license|artistic license", "", "1 0|2 0"),
+    "bsl": ("boost software license", "", "1 0"),
+    "busl": ("business source license|busl", "", "1 0|1 1"),
+    "ofl": ("sil open font license|open font license", "ofl", "1 0|1 1"),
+    "odbl": ("open data commons open database license|open database license|odbl", "", "1 0"),
+    "ms-pl": ("microsoft public license", "ms pl", ""),
+    "ms-rl": ("microsoft reciprocal license", "ms rl", ""),
+    "mit": ("", "mit|expat", ""),
+    "isc": ("", "isc", ""),
+    "zlib": ("", "zlib libpng|zlib", ""),
+    "bsd": ("", "new bsd|simplified bsd|modified bsd|bsd", "2 clause|3 clause|4 clause"),
+    "python": ("python software foundation license", "python software foundation|psf|python", "2"),
+    "postgresql": ("", "postgresql", ""),
+    "php": ("", "php", "3 0|3 01"),
+    "unlicense": ("unlicense", "", ""),
+    "cc0": ("creative commons zero|cc0", "", "1 0"),
+    "cc-by-nc-nd": ("creative commons attribution noncommercial noderivatives|cc by nc nd", "", "2 0|2 5|3 0|4 0"),
+    "cc-by-nc-sa": ("creative commons attribution noncommercial sharealike|cc by nc sa", "", "2 0|2 5|3 0|4 0"),
+    "cc-by-nc": ("creative commons attribution noncommercial|cc by nc", "", "2 0|2 5|3 0|4 0"),
+    "cc-by-nd": ("creative commons attribution noderivatives|cc by nd", "", "2 0|2 5|3 0|4 0"),
+    "cc-by-sa": ("creative commons attribution sharealike|cc by sa", "", "2 0|2 5|3 0|4 0"),
+    "cc-by": ("creative commons attribution|cc by", "", "2 0|2 5|3 0|4 0"),
 }
+LICENSE = "licen[cs]e"
+LICENSED = f"(?:{LICENSE}|licen[cs]ed|released|distributed|available)(?: (?:is|under|by|terms|of|the))*"
+UNDER = f"(?:{LICENSED}|(?:under|subject to|governed by|terms of)(?: the)?(?: terms of the)?)"
+
+
+def _named(clear: str, ambiguous: str, version: str) -> tuple[str, str]:
+    """Patterns of a license's name as it is referred to, and of its name alone.
+
+    A name with another meaning needs more: where a text refers to it, a version or
+    the word license, or wording that only fits a license; alone, the word license.
+    """
+    number = f"(?: version| v)? {version}" if version else ""
+    referred, alone = [], []
+    if clear:
+        referred.append(f"{UNDER} (?:{clear})(?: {LICENSE})?{number}")
+        alone.append(f"(?:{clear})(?: {LICENSE})?{number}")
+    if ambiguous:
+        full = f"(?:{ambiguous})(?: {LICENSE}{number}|{number} {LICENSE})" if version else f"(?:{ambiguous}) {LICENSE}"
+        referred.append(f"{UNDER} (?:{ambiguous}){number}" if version else f"{LICENSED} (?:{ambiguous})")
+        referred.append(f"{UNDER} {full}")
+        alone.append(f"(?:{ambiguous}){number}" if "clause" in version else full)
+    return "|".join(referred), "|".join(alone)
 
 
 def build_rules() -> list[Rule]:
     """All rules in order: a license's versions come before it without one."""
     rules = [Rule(PHRASE, label, (f" {phrase} ",), phrase) for phrase, label in PHRASES.items()]
     rules += [Rule(NOTICE, label, (keyword,), pattern) for label, keyword, pattern in NOTICES]
-    for label, (names, versions) in NAMES.items():
+    for label, (clear, ambiguous, versions) in NAMES.items():
+        names = "|".join(filter(None, (clear, ambiguous)))
         keywords = tuple(f" {name} " for name in names.split("|"))
         for version in [*filter(None, versions.split("|")), ""]:
             full = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
-            tail = f"(?: licen[cs]e)?(?: version| v)? {version}" if version else "(?: licen[cs]e)?"
-            own = tail if version or label.startswith("cc") or "license" in names else " licen[cs]e"
-            lead = r"(?:under|subject to|governed by|licen[cs]e|terms of)(?: the)?(?: terms of the)?"
-            rules.append(Rule(NOTICE, full, keywords, f"spdx license identifier (?:{names}){tail}"))
-            rules.append(Rule(REFERENCE, full, keywords, f"{lead} (?:{names}){tail}"))
-            rules.append(Rule(NAME, full, keywords, f"(?:{names}){own}"))
+            referred, alone = _named(clear, ambiguous, version)
+            rules.append(Rule(NOTICE, full, keywords, f"spdx license identifier (?:{names})" + (f" {version}" if version else "")))
+            rules.append(Rule(REFERENCE, full, keywords, referred))
+            rules.append(Rule(NAME, full, keywords, alone))
     return rules
 
 

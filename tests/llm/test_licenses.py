@@ -54,3 +54,24 @@ def test_names_alone_are_found(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.labels, r.score > 0) for r in scan_licenses(frame).collect()}
     assert found == {i: (label, True) for i, label in enumerate(texts.values())}
+
+
+def test_names_with_other_meanings_need_license_wording(spark):
+    texts = {
+        "The Apache helicopter landed": "",
+        "The AFL grand final": "",
+        "The EPL season": "",
+        "PHP 3.0 came out in 1998": "",
+        "under the Apache attack": "",
+        "She studied at MIT and Python was new": "",
+        "the MIT License": "mit",
+        "released under the MIT": "mit",
+        "License: EPL-2.0": "epl-2.0",
+        "the PHP License 3.0": "php-3.0",
+        "SPDX-License-Identifier: PHP-3.0": "php-3.0",
+        "under the terms of the Apache License 2.0": "apache-2.0",
+        "licensed under Apache": "apache",
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(frame).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
