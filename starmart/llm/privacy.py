@@ -32,6 +32,8 @@ KINDS = [*PATTERNS, "term"]
 WINDOW = 80
 #: A word with a character on either side, so that no word cut by the window's end counts.
 WORD = r"(?<=[^\p{L}\p{M}])\p{L}[\p{L}\p{M}]*+(?=[^\p{L}\p{M}])"
+#: A word written as a name: with a capital, though no sentence begins there.
+NAME = r"(?<=[\p{L}\p{M}\p{N},;:(<\[\"'-] ?)\p{Lu}[\p{L}\p{M}]*+(?=[^\p{L}\p{M}])"
 #: Share of an entity's information that a term may disclose before it is generalised, or removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -64,9 +66,11 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``found`` has row_key, text and entities (as ``find_entities`` gives them);
     ``texts`` has text, the whole corpus.  How much a term discloses of an entity
-    follows from how often it stands near it, and counts only if it does so in two
-    different surroundings: copies of one passage tell nothing new.  Returns
-    row_key, start, end, disclosed for each occurrence outside of entities.
+    follows from how often it stands near it.  It counts if it does so in two
+    different surroundings (copies of one passage tell nothing new).  In a single
+    one any rare word would seem to disclose the entity, so only those written as
+    names count there.  Returns row_key, start, end, disclosed for each occurrence
+    outside of entities.
     """
     entities = found.select("row_key", F.explode("entities").alias("entity"))
     # A side that the window does not cut ends where the text does: a space stands for the character beyond.
@@ -76,17 +80,18 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
         F.when(F.length(after) <= WINDOW, F.concat(after, F.lit(" "))).otherwise(after),
     )
     near = entities.select("row_key", F.col("entity.value").alias("entity"), F.xxhash64(before, after).alias("place"), F.explode(sides).alias("side"))
+    near = near.withColumn("names", F.regexp_extract_all("side", F.lit(NAME), F.lit(0)))
     near = near.withColumn("word", F.explode(F.regexp_extract_all("side", F.lit(WORD), F.lit(0)))).select(
-        "row_key", "entity", "place", F.lower("word").alias("term")
+        "row_key", "entity", "place", F.lower("word").alias("term"), F.array_contains("names", F.col("word")).alias("named")
     )
     near = stored(near, "terms-near-entities")
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("term")).filter("term <> ''")
     counts = stored(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
     total = counts.agg(F.coalesce(F.sum("n_term"), F.lit(0)).cast("double")).first()[0]
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.min("place").alias("a"), F.max("place").alias("b"))
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.min("place").alias("a"), F.max("place").alias("b"), F.min("named").alias("named"))
     around = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
     share = 1 + F.ln(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))) / F.ln((F.lit(total) + 1) / F.col("n_entity"))
-    telling = pairs.filter("a <> b").join(around, "entity").join(counts, "term").select("entity", "term", share.alias("disclosed"))
+    telling = pairs.filter("a <> b or named").join(around, "entity").join(counts, "term").select("entity", "term", share.alias("disclosed"))
     telling = telling.filter(F.col("disclosed") >= GENERALISE)
     holders = entities.select("row_key", F.col("entity.value").alias("entity")).distinct()
     told = holders.join(telling, "entity").groupBy("row_key", "term").agg(F.max("disclosed").alias("disclosed"))
@@ -149,7 +154,7 @@ def sanitised_documents(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("row"), row_key(F.col("doc_id"), F.coalesce("text", F.lit(""))).alias("row_key"))
     joined = keyed.join(spans, "row_key", "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(sanitise(F.col("row.text"), F.col("spans")))
-    out = joined.select("row.*", text.alias("clean")).withColumn("text", F.col("clean")).drop("clean")
+    out = joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else out
 
 

@@ -76,3 +76,13 @@ def test_terms_are_replaced_in_the_whole_text_and_at_its_ends(spark):
     out = {r.doc_id: r.text for r in sanitised_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert not any("Quillfeather" in text or "Umbrawick" in text for text in out.values())
     assert "[email]" in out[0] and out[10] == far * 10
+
+
+def test_a_name_beside_a_single_address_discloses_it(spark):
+    # The person and the address are made up for the test.
+    filler = "we wrote about the weather and the harvest of last year. "
+    texts = [filler * 20] * 9 + [filler + "Please ask our clerk Quillfeather for it: clerk7@example.org. Ordinarily rare words stay. " + filler]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as clean")
+    found = {r.doc_id: r.text for r in sanitised_documents(frame).collect()}
+    assert "Quillfeather" not in found[9] and "clerk7" not in found[9]
+    assert "Ordinarily rare words stay" in found[9] and found[0] == texts[0]
