@@ -16,6 +16,7 @@ from starmart.plans import batches as B
 from starmart.plans import checks as C
 from starmart.plans import customers as CU
 from starmart.plans import deliveries as D
+from starmart.plans import graph_export as G
 from starmart.plans import history as H
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as I
@@ -23,6 +24,7 @@ from starmart.plans import reports as R
 from starmart.plans import report_export as RE
 from starmart.plans import report_refresh as RR
 from starmart.plans import report_store as RS
+from starmart.plans import snowflake as SF
 from starmart.plans import staging as S
 from starmart.plans import warehouse as W
 from starmart.plans.star import star_folder_for, star_for
@@ -438,3 +440,13 @@ def revenue_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_document_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the twelve reports as JSON documents; returns the documents written."""
     return RE.export_documents(RS.build_reports(_star(spark, source_dir)), new_work_dir(spark, "report-documents"))
+
+
+def snowflake_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staging fully normalised in ten tables; returns their sizes."""
+    return SF.table_sizes(SF.build_snowflake(read_raw(spark, source_dir), new_work_dir(spark, "snowflake")))
+
+
+def sales_graph_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the star as nodes and relationships; returns the relationships."""
+    return G.export_graph(_star(spark, source_dir), new_work_dir(spark, "sales-graph"))

@@ -17,29 +17,32 @@ from pyspark.sql import functions as F
 from starmart.session import new_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+#: Identical rows that stay together in one task.
+PIECE_ROWS = 10_000
 
 
-def number_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], id_col: str, distinct: bool = False) -> DataFrame:
     """Prepend ``id_col`` numbering the rows 1..N by ``order`` (ties: identical rows).
 
-    ``order`` holds sort orders such as ``F.col("email").asc_nulls_last()``.
+    ``order`` holds sort orders such as ``F.col("email").asc_nulls_last()``; with
+    ``distinct`` no two rows tie.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, f"numbered-{id_col}")
-    # Rows tie on ``order`` only when identical, and a group of copies may be a
-    # large share of the table: a per-row tie-breaker in the range key lets
-    # range partitioning split such a group instead of giving it to one task.
-    tie = F.col("_tie")
-    tagged = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order, tie)
-        .sortWithinPartitions(*order, tie)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS),
-        )
+    if distinct:
+        sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        # Identical rows are counted, and a large group is cut into pieces that several
+        # tasks can share.  Nothing depends on the order in which rows arrive.
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        pieces = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / PIECE_ROWS))
+        cut = counted.withColumn("_piece", F.explode(pieces))
+        size = F.least(F.lit(PIECE_ROWS), F.col("_copies") - F.col("_piece") * PIECE_ROWS).cast("int")
+        in_order = cut.repartitionByRange(*order, "_piece").sortWithinPartitions(*order, "_piece")
+        sorted_rows = in_order.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(*df.columns)
+    tagged = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos",
+        F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS),
     )
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)

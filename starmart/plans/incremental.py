@@ -152,7 +152,7 @@ class AppendOnlyStar:
                 [members[c].eqNullSafe(existing[c]) for c in natural],
                 "left_anti",
             )
-            numbered = number_rows(fresh, dimension_order(dim), dim.key).withColumn(
+            numbered = number_rows(fresh, dimension_order(dim), dim.key, distinct=True).withColumn(
                 dim.key, F.col(dim.key) + F.lit(tops[name])
             )
             target = f"{folder}/{name}"

@@ -146,7 +146,7 @@ def dimension_order(dim: Dimension) -> list:
 
 def build_dimension(raw: DataFrame, dim: Dimension) -> DataFrame:
     """The dimension with dense keys 1..N by natural key."""
-    return number_rows(dimension_members(raw, dim), dimension_order(dim), dim.key)
+    return number_rows(dimension_members(raw, dim), dimension_order(dim), dim.key, distinct=True)
 
 
 def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> DataFrame:
