@@ -1,7 +1,7 @@
 """License scan: ordered signature rules over normalised words.
 
-A rule is a pattern over the text's words with keywords; one of them must occur
-for the pattern to be tried.  Notices come before references to a license, and those
+A rule is a pattern over the text's words with keywords; one of them must occur,
+and any version the rule names, for the pattern to be tried.  Notices come before references to a license, and those
 before bare names.  A detection that lies within one of at least its own rank is
 suppressed, so "licensed under the GNU General Public License version 3" is one
 finding.  Everything is a DataFrame expression.
@@ -26,6 +26,8 @@ class Rule(NamedTuple):
     label: str
     keywords: tuple[str, ...]
     pattern: str
+    #: A part of every match; without it the text need not be searched either.
+    also: str = ""
 
 
 #: Phrases that are always reported where their words stand consecutively.
@@ -123,9 +125,10 @@ def build_rules() -> list[Rule]:
         for version in [*filter(None, versions.split("|")), ""]:
             full = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
             referred, alone = _named(clear, ambiguous, version)
-            rules.append(Rule(NOTICE, full, keywords, f"spdx license identifier (?:{names})" + (f" {version}" if version else "")))
-            rules.append(Rule(REFERENCE, full, keywords, referred))
-            rules.append(Rule(NAME, full, keywords, alone))
+            also = f" {version} " if version else ""
+            rules.append(Rule(NOTICE, full, keywords, f"spdx license identifier (?:{names})" + (f" {version}" if version else ""), " spdx "))
+            rules.append(Rule(REFERENCE, full, keywords, referred, also))
+            rules.append(Rule(NAME, full, keywords, alone, also or ("" if clear else " licen")))
     return rules
 
 
@@ -153,12 +156,12 @@ def detections(texts: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     first and end count words from 0, end exclusive.
     """
     rows = [
-        {"rank": r.rank, "order": i, "label": r.label, "keywords": r.keywords, "pattern": f"(?<= )(?:{r.pattern})(?= )"}
+        {"rank": r.rank, "order": i, "label": r.label, "keywords": r.keywords, "pattern": f"(?<= )(?:{r.pattern})(?= )", "also": r.also}
         for i, r in enumerate(rules)
     ]
-    kind = "array<struct<rank: int, order: int, label: string, keywords: array<string>, pattern: string>>"
+    kind = "array<struct<rank: int, order: int, label: string, keywords: array<string>, pattern: string, also: string>>"
     listed = F.from_json(F.lit(json.dumps(rows)), kind)
-    may = F.filter(listed, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("words"), k)))
+    may = F.filter(listed, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("words"), k)) & F.contains(F.col("words"), r["also"]))
     tried = texts.select("row_key", "words", F.explode(may).alias("rule"))
     found = tried.select("row_key", "rule", F.explode(located(F.col("words"), F.col("rule.pattern"), size=_spaces)).alias("at"))
     return found.select(
