@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics as A
 from starmart.plans import batches as B
 from starmart.plans import checks as C
+from starmart.plans import corrections as CO
 from starmart.plans import customers as CU
 from starmart.plans import deliveries as D
+from starmart.plans import dependencies as DEP
 from starmart.plans import graph_export as G
 from starmart.plans import history as H
 from starmart.plans import incremental as INC
@@ -24,6 +26,7 @@ from starmart.plans import reports as R
 from starmart.plans import report_export as RE
 from starmart.plans import report_refresh as RR
 from starmart.plans import report_store as RS
+from starmart.plans import return_forecast as RF
 from starmart.plans import snowflake as SF
 from starmart.plans import staging as S
 from starmart.plans import warehouse as W
@@ -187,6 +190,10 @@ def customer_email_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.customer_email_conflicts(read_raw(spark, source_dir))
 
 
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DEP.column_dependencies(read_raw(spark, source_dir))
+
+
 # ------------------------------------------------------------------ a new batch against staging
 
 
@@ -291,6 +298,15 @@ def csv_rejection_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.rejected()
 
 
+def delivery_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a warehouse from the delivered files, withdraw the earliest; the customers that remain."""
+    house = CO.DeliveryWarehouse(spark, new_work_dir(spark, "warehouse"))
+    house.run(_csv_lines(spark, source_dir))
+    if first := house.earliest_file():
+        house.withdraw([first])
+    return CO.customers_with_sales(house.star())
+
+
 def staging_truncate_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the same files twice into one staging table; it ends as after one load."""
     root = new_work_dir(spark, "staging")
@@ -361,6 +377,15 @@ def schema_reset(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def personal_data_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a warehouse, then erase customers who stopped buying two years ago; staging afterwards."""
+    house = W.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.copy_staging(read_raw(spark, source_dir))
+    house.run(stages=("star", "reports"))
+    CO.erase_expired_customers(house)
+    return house.staging()
+
+
 def report_store_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the twelve reports to a store without NULLs: rows built, published, held back."""
     return RS.publish_to_store(RS.build_reports(_star(spark, source_dir)), new_work_dir(spark, "report-store"))
@@ -433,6 +458,15 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return CU.product_recommendations(_star(spark, source_dir))
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each customer's probability to buy again within 90 days, and beside it how good the forecast is."""
+    target = new_work_dir(spark, "return-forecast")
+    forecast, quality = RF.return_forecast(_star(spark, source_dir))
+    forecast.write.parquet(f"{target}/forecast")
+    spark.createDataFrame([(quality,)], "pairs_ranked_right double").write.parquet(f"{target}/quality")
+    return spark.read.parquet(f"{target}/forecast")
+
+
 def revenue_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.revenue_seasonality(_star(spark, source_dir))
 

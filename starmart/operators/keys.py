@@ -21,14 +21,17 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 PIECE_ROWS = 10_000
 
 
-def number_rows(df: DataFrame, order: list[Column], id_col: str, distinct: bool = False) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: list[Column], id_col: str, distinct: bool = False, folder: str | None = None
+) -> DataFrame:
     """Prepend ``id_col`` numbering the rows 1..N by ``order`` (ties: identical rows).
 
     ``order`` holds sort orders such as ``F.col("email").asc_nulls_last()``; with
-    ``distinct`` no two rows tie.
+    ``distinct`` no two rows tie.  The tagged rows are written to ``folder``, by default a
+    new one; whoever names it may delete it once the numbered rows are stored.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, f"numbered-{id_col}")
+    path = folder or new_work_dir(spark, f"numbered-{id_col}")
     if distinct:
         sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
     else:

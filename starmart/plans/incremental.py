@@ -32,7 +32,7 @@ from starmart.operators.keys import number_rows
 from starmart.plans.star import (
     DIMENSIONS,
     FACT_ORDER,
-    _conform,
+    conform_star_table,
     dimension_members,
     dimension_order,
     fact_rows,
@@ -156,7 +156,7 @@ class AppendOnlyStar:
                 dim.key, F.col(dim.key) + F.lit(tops[name])
             )
             target = f"{folder}/{name}"
-            _conform(numbered, name).write.parquet(target)
+            conform_star_table(numbered, name).write.parquet(target)
             return target
 
         # The five dimensions are independent: their jobs run together.
@@ -171,7 +171,7 @@ class AppendOnlyStar:
             "fact_id", F.col("fact_id") + F.lit(tops["fact_sales"])
         )
         targets["fact_sales"] = f"{folder}/fact_sales"
-        _conform(facts, "fact_sales").write.parquet(targets["fact_sales"])
+        conform_star_table(facts, "fact_sales").write.parquet(targets["fact_sales"])
         added = {name: self.spark.read.parquet(target).count() for name, target in targets.items()}
         self._append_manifest([(name, targets[name], batch_id, tops[name] + added[name]) for name in STAR_TABLES])
         return True

@@ -243,10 +243,10 @@ def type_violations(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("violations"))
 
 
-def rows_to_load(lines: DataFrame, report: DataFrame) -> DataFrame:
+def rows_to_load(lines: DataFrame, report: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows of the files that ``report``, a stored ``file_report`` of ``lines``, lets load."""
     rejected = report.where(~F.col("loaded")).select("file_name")
-    return typed_rows(checked_records(lines).join(rejected, "file_name", "left_anti"))
+    return typed_rows(checked_records(lines).join(rejected, "file_name", "left_anti"), keep)
 
 
 def load_staging(lines: DataFrame, staging_root: str) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ from starmart.operators.dedup import first_row_per_key
 from starmart.operators.keys import number_rows
 from starmart.operators.lookup import lookup_key
 from starmart.schemas import STAR_DDL, STAR_TABLES, schema_of
-from starmart.session import work_root
+from starmart.session import new_work_dir, remove_made, work_root
 from starmart.sources.tables import fingerprint, read_raw
 
 
@@ -144,9 +144,9 @@ def dimension_order(dim: Dimension) -> list:
     return nulls_last(*([dim.natural] if dim.by_email else dim.attrs))
 
 
-def build_dimension(raw: DataFrame, dim: Dimension) -> DataFrame:
+def build_dimension(raw: DataFrame, dim: Dimension, folder: str | None = None) -> DataFrame:
     """The dimension with dense keys 1..N by natural key."""
-    return number_rows(dimension_members(raw, dim), dimension_order(dim), dim.key, distinct=True)
+    return number_rows(dimension_members(raw, dim), dimension_order(dim), dim.key, distinct=True, folder=folder)
 
 
 def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> DataFrame:
@@ -161,11 +161,11 @@ def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup
     return out
 
 
-def fact_rows(raw: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> DataFrame:
-    """Fact rows (one per staging row, keys looked up), before numbering."""
+def fact_rows(raw: DataFrame, dims: dict[str, DataFrame], keep: tuple[str, ...] = (), **lookup_opts) -> DataFrame:
+    """Fact rows (one per staging row, keys looked up), before numbering; ``keep`` names columns carried along."""
     emails = [d.staging_column(d.natural) for d in DIMENSIONS.values() if d.by_email]
     needed = emails + [s for _, s in PRODUCT.columns] + [s for _, s in FACT_MEASURES]
-    looked_up = lookup_dimension_keys(raw.select(*needed), dims, **lookup_opts)
+    looked_up = lookup_dimension_keys(raw.select(*needed, *keep), dims, **lookup_opts)
     return looked_up.select(
         "customer_id",
         "seller_id",
@@ -173,29 +173,37 @@ def fact_rows(raw: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> Data
         "store_id",
         "supplier_id",
         *[F.col(s).alias(c) for c, s in FACT_MEASURES],
+        *keep,
     )
 
 
-def build_fact(raw: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> DataFrame:
+def build_fact(
+    raw: DataFrame, dims: dict[str, DataFrame], keep: tuple[str, ...] = (), folder: str | None = None, **lookup_opts
+) -> DataFrame:
     """The sales fact, numbered 1..N by its other eight columns (NULLs last)."""
-    return number_rows(fact_rows(raw, dims, **lookup_opts), nulls_last(*FACT_ORDER), "fact_id")
+    rows = fact_rows(raw, dims, keep, **lookup_opts)
+    return number_rows(rows, nulls_last(*FACT_ORDER, *keep), "fact_id", folder=folder)
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
+def conform_star_table(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The table's declared columns and types, then the columns named by ``keep``."""
     schema = schema_of(STAR_DDL[table])
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
-def write_star(raw: DataFrame, target: str, **lookup_opts) -> dict[str, DataFrame]:
+def write_star(raw: DataFrame, target: str, keep: tuple[str, ...] = (), **lookup_opts) -> dict[str, DataFrame]:
     """Build and store the five dimensions, then the fact, replacing earlier contents.
 
     Dimensions are stored first and the fact looks keys up in the stored
-    dimensions, as a database-backed star would.
+    dimensions, as a database-backed star would.  ``keep`` names staging columns
+    that the fact carries after its own.
     """
     spark = raw.sparkSession
+    numbering = new_work_dir(spark, "numbering")
 
     def store(dim: Dimension) -> None:
-        _conform(build_dimension(raw, dim), dim.name).write.mode("overwrite").parquet(
+        numbered = build_dimension(raw, dim, f"{numbering}/{dim.name}")
+        conform_star_table(numbered, dim.name).write.mode("overwrite").parquet(
             f"{target}/{dim.name}"
         )
 
@@ -206,9 +214,9 @@ def write_star(raw: DataFrame, target: str, **lookup_opts) -> dict[str, DataFram
         for done in [pool.submit(store, dim) for dim in DIMENSIONS.values()]:
             done.result()
     dims = {name: spark.read.parquet(f"{target}/{name}") for name in DIMENSIONS}
-    _conform(build_fact(raw, dims, **lookup_opts), "fact_sales").write.mode("overwrite").parquet(
-        f"{target}/fact_sales"
-    )
+    fact = build_fact(raw, dims, keep, f"{numbering}/fact_sales", **lookup_opts)
+    conform_star_table(fact, "fact_sales", keep).write.mode("overwrite").parquet(f"{target}/fact_sales")
+    remove_made(spark, numbering)
     return read_star(spark, target)
 
 

@@ -63,9 +63,15 @@ def check_star(raw: DataFrame, star: dict[str, DataFrame]) -> list[str]:
 
 
 class Warehouse:
-    """A warehouse under one root folder: one versioned table set per stage."""
+    """A warehouse under one root folder: one versioned table set per stage.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``lineage`` names columns of the delivered records, such as ``file_name``, that
+    staging and the fact carry after their own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lineage: tuple[str, ...] = ()):
+        self.lineage = lineage
+        self.made: list[str] = []  # version folders written by this object
         self.spark = spark
         self.root = root.rstrip("/")
         self.stores = {stage: VersionedTables(spark, f"{self.root}/{stage}") for stage in STAGES}
@@ -97,6 +103,7 @@ class Warehouse:
     def _publish(self, stage: str, source: str, build: Callable[[str], None], check: Callable[[str], list[str]]) -> str:
         store = self.stores[stage]
         version, folder = store.new_folder()
+        self.made.append(folder)
         build(folder)
         problems = check(folder)
         if problems:
@@ -117,11 +124,11 @@ class Warehouse:
         def build(folder: str) -> None:
             ingest.file_report(lines).write.parquet(f"{folder}/file_report")
             report = self.spark.read.parquet(f"{folder}/file_report")
-            ingest.rows_to_load(lines, report).write.parquet(f"{folder}/raw_data")
+            ingest.rows_to_load(lines, report, self.lineage).write.parquet(f"{folder}/raw_data")
 
         def check(folder: str) -> list[str]:
             stored = self.spark.read.parquet(f"{folder}/raw_data")
-            if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in RAW_SCHEMA]:
+            if [(f.name, f.dataType) for f in stored.schema][: len(RAW_SCHEMA)] != [(f.name, f.dataType) for f in RAW_SCHEMA]:
                 return ["staging columns differ from the declared 47"]
             return []
 
@@ -144,7 +151,7 @@ class Warehouse:
             stored = {t: self.spark.read.parquet(f"{folder}/{t}") for t in STAR_TABLES}
             return check_star(raw, stored)
 
-        self._publish("star", source, lambda folder: write_star(raw, folder), check)
+        self._publish("star", source, lambda folder: write_star(raw, folder, self.lineage), check)
 
     def publish_reports(self, star: dict[str, DataFrame] | None = None, source: str | None = None, resume: bool = False) -> None:
         """Build the twelve reports from the committed star, typed and stored sorted."""

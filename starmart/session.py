@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the library made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 # Settings the jobs are designed around on a large cluster.  Adaptive execution
 # re-plans each shuffle from its measured size: it merges small partitions,
 # splits skewed join partitions and turns a join into a broadcast only when the
