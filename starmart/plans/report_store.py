@@ -212,21 +212,15 @@ def _publish_report(report: DataFrame, table: str, folder: str, fill: dict[str,
     kind = {c: "string" if t == "string" else "number" for c, t in typed.dtypes}
     values = {c: fill.get(c, fill[kind[c]]) for c in typed.columns}
 
-    def nulls(columns: list[str]) -> Column:
-        each = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in columns], F.lit(0))
-        return F.coalesce(F.sum(F.when(F.col("refused_column").isNull(), each)), F.lit(0))
-
+    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in typed.columns])
     row = built.agg(
         F.count(F.lit(1)).alias("built"),
         F.count("refused_column").alias("held_back"),
-        nulls(typed.columns).alias("filled"),
-        nulls([c for c in typed.columns if values[c] is None]).alias("unfilled"),
+        F.coalesce(F.sum(F.when(F.col("refused_column").isNull(), nulls)), F.lit(0)).alias("filled"),
     ).first()
-    if row["unfilled"]:
-        raise ValueError(f"{table} holds {row['unfilled']} NULLs in columns without a fill value")
     built.where("refused_column is not null").write.parquet(f"{folder}/held_back/{table}")
     accepted = built.where("refused_column is null").drop("refused_column")
-    write_sorted(accepted.fillna({c: v for c, v in values.items() if v is not None}), f"{folder}/{table}", table)
+    write_sorted(prepare_for_store(accepted, table, {c: v for c, v in values.items() if v is not None}), f"{folder}/{table}", table)
     return table, row["built"], row["built"] - row["held_back"], row["held_back"], row["filled"]
 
 
