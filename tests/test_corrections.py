@@ -15,8 +15,8 @@ def rows(df, *drop):
     return normalise(map(tuple, df.drop(*drop).collect()))
 
 
-def test_withdrawn_file_leaves_no_trace_and_ids_stay(spark, small_dir, scratch):
-    lines = read_table(spark, small_dir, "csv_lines")
+def test_withdrawn_file_leaves_no_trace_and_ids_stay(spark, odd_dir, scratch):
+    lines = read_table(spark, odd_dir, "csv_lines")
     house = DeliveryWarehouse(spark, f"{scratch}/corrected")
     house.run(lines)
     before, name = house.star(), house.earliest_file()
