@@ -44,11 +44,8 @@ class StarRefreshStream:
         self.star = AppendOnlyStar(spark, f"{self.root}/star")
 
     def _merge_batch(self, records: DataFrame, batch_id: int) -> None:
-        records = conform_raw(records).persist()
-        try:
-            self.star.merge(records, batch_id=f"stream-batch-{batch_id}")
-        finally:
-            records.unpersist()
+        # Every table of the star reads its own few columns from the landed files.
+        self.star.merge(conform_raw(records), batch_id=f"stream-batch-{batch_id}")
 
     def run(self, timeout_sec: float | None = None) -> None:
         """Merge every landed file into the star, one micro-batch at a time."""
