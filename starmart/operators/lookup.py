@@ -89,6 +89,7 @@ def lookup_key(
     salts = F.when(F.xxhash64(*typed).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
     copied = slim.withColumn("_copy", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
     same = [salted[b] == copied[n] for b, n in zip(big_keys, names)]
-    return salted.join(copied, [*same, F.col("_salt") == F.col("_copy")], "left").select(
+    # Spark would judge the dimension by its compressed files and could still broadcast it.
+    return salted.join(copied.hint("merge"), [*same, F.col("_salt") == F.col("_copy")], "left").select(
         *[salted[c] for c in big.columns], copied[key_col]
     )

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart.functions.expressions import nulls_last
 from starmart.operators.dedup import first_row_per_key
 from starmart.operators.keys import number_rows
-from starmart.operators.lookup import lookup_key
+from starmart.operators.lookup import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, lookup_key
 from starmart.schemas import STAR_DDL, STAR_TABLES, schema_of
 from starmart.session import new_work_dir, remove_made, work_root
 from starmart.sources.tables import fingerprint, read_raw
@@ -150,14 +150,21 @@ def build_dimension(raw: DataFrame, dim: Dimension, folder: str | None = None) -
 
 
 def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup_opts) -> DataFrame:
-    """Attach the five surrogate keys to staging rows by natural-key equality."""
+    """Attach the five surrogate keys to staging rows by natural-key equality.
+
+    One task may hold all broadcast dimensions at once, so they share the limits of a single lookup.
+    """
+    shared = {
+        "max_broadcast_rows": BROADCAST_MAX_ROWS // len(DIMENSIONS),
+        "max_broadcast_bytes": BROADCAST_MAX_BYTES // len(DIMENSIONS),
+    }
     out = facts
     for dim in (CUSTOMER, SELLER, STORE, SUPPLIER, PRODUCT):
         if dim.by_email:
             pairs = [(dim.staging_column(dim.natural), dim.natural)]
         else:
             pairs = [(s, c) for c, s in dim.columns]
-        out = lookup_key(out, dims[dim.name], pairs, dim.key, keys_from=facts, **lookup_opts)
+        out = lookup_key(out, dims[dim.name], pairs, dim.key, keys_from=facts, **shared | lookup_opts)
     return out
 
 

@@ -32,3 +32,12 @@ def test_facts_by_shuffled_lookups(spark, odd_dir):
     assert Counter(map(tuple, shuffled.collect())) == Counter(map(tuple, fact_rows(raw, dims).collect()))
     # The plan reads the staging table and every dimension once, however many lookups follow each other.
     assert shuffled._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1 + len(dims)
+
+
+def test_a_dimension_over_the_limits_is_not_broadcast(spark, scratch):
+    spark.range(100).selectExpr("id", "concat('m', id) as email").write.parquet(f"{scratch}/dim")
+    dim = spark.read.parquet(f"{scratch}/dim")
+    big = spark.range(100).selectExpr("concat('m', id) as email")
+    found = lookup_key(big, dim, [("email", "email")], "id", **SHUFFLED)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("email = concat('m', id)").count() == 100
