@@ -159,7 +159,8 @@ def lookup_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], **lookup
         "max_broadcast_bytes": BROADCAST_MAX_BYTES // len(DIMENSIONS),
     }
     out = facts
-    for dim in (CUSTOMER, SELLER, STORE, SUPPLIER, PRODUCT):
+    # The largest comes last: should it need a shuffle, the columns of the others are no longer carried along.
+    for dim in (SELLER, STORE, SUPPLIER, PRODUCT, CUSTOMER):
         if dim.by_email:
             pairs = [(dim.staging_column(dim.natural), dim.natural)]
         else:
