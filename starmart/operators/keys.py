@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starmart.session import new_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
-#: Identical rows that stay together in one task.
-PIECE_ROWS = 10_000
+#: Identical rows that stay together in one task. Ranges are cut by the number of pieces, so small pieces keep them even.
+PIECE_ROWS = 100
 
 
 def number_rows(
