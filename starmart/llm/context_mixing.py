@@ -1,35 +1,34 @@
 """Scoring texts by a language model that mixes bit predictions of several contexts.
 
-Every word is spelled bit by bit.  Hashed contexts (the last one to four bytes
-of the word, and all of them) each predict the next bit from the counts of all
-training words; a logistic mixer weighs them, with a set of weights gated by how
-often the word's beginning occurs, and a last table refines its probability.  Weights and
-table are learned online over the training words, each predicted without the
-occurrence at hand.
-
-A word's spelling is scored once for each distinct word, so this cost follows the
-vocabulary, not the text.  Words are kept in order, and those that begin alike
-share the work on their common beginning.
-
-Texts are then read in order.  A word that often follows the one before it gets a
-probability of its own, which mixes the counts of the pair with the spelling's
-prediction in the logistic domain, weighed by how well the preceding word is
-known.  All other words share what is left, in proportion to their spellings'
-probabilities, so that the probabilities of all next words still add up to at most one.
+Every text is spelled bit by bit, in order.  Hashed contexts (the last one to four
+bytes, which reach into the preceding words, and the word's beginning) each predict
+the next bit from the counts of all training texts; a logistic mixer weighs them,
+with a set of weights gated by how often the word's beginning occurs, and a last
+table refines its probability.  Weights and table are learned online: each run of
+training text is predicted from what came before it, and then counted.
+
+Bytes that follow the same contexts are predicted once for each run of text, so
+this cost follows the different spellings in a run, not its length.
+
+A second model predicts whole words from the word before: the counts of frequent
+pairs are mixed with the word's own share in the logistic domain, weighed by how well
+the preceding word is known.  A word's probability is the mean of both models', so
+that the probabilities of all next words still add up to at most one.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
-from math import log10
+from functools import cached_property, partial
+from math import inf, log, log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,76 +54,125 @@ COUNTED = 400_000
 PAIRED_SHARE, PAIR_SHARE = 1e-4, 2e-6
 #: Occurrences of the preceding word at which the pair's counts weigh as much as the spelling.
 HALF_KNOWN = 20
-WORDS_AT_ONCE = 1000
-BYTES_AT_ONCE = 50_000
+#: Rows taken from a batch, and bytes of their text predicted at once; learning begins in smaller steps.
+ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE, FIRST_BYTES = 1 << 20, 1 << 16
+#: Distinct bytes predicted together: their arrays stay in a core's cache.
+TOGETHER = 1 << 12
+#: Bytes whose probabilities a task keeps at hand.
+MET_BITS = 20
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bytes after distinct beginnings of words, spelled with their ends.
+class Spelled(NamedTuple):
+    """Each byte of running text with what precedes it: its last bytes, the byte itself lowest, and the word's beginning."""
 
-    Returns these bytes, their contexts' hashes, and for each byte of each word
-    the word and the place of its distinct byte.
+    last: np.ndarray
+    beginning: np.ndarray
+    key: np.ndarray
+
+    def take(self, places: np.ndarray) -> Spelled:
+        return Spelled(*(x[places] for x in self))
+
+
+def _spelled(text: bytes, lead: int = 0) -> Spelled:
+    """Running text after its first ``lead`` bytes.
+
+    The last bytes run on over words and end where a text begins.
     """
-    spelled = [w if w == END else w + SPACE for w in words]
-    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    text = np.frombuffer(b"".join(spelled), np.uint8).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    contexts, last = np.zeros((CONTEXTS, len(text)), np.uint64), np.zeros(len(text), np.uint64)
+    own = np.frombuffer(text, np.uint8)
+    byte, places = own.astype(np.uint64), np.arange(len(own))
+    last = byte.copy()
     for k in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(text), np.uint64)
-        before[k:] = text[:-k]
-        before[place < k] = 0
-        last = (last + before + np.uint64(1)) * A
-        if k in ORDERS:
-            contexts[ORDERS.index(k)] = last
-    powers = np.cumprod(np.full(int(lengths.max(initial=0)), B, np.uint64))
-    running = np.concatenate([[np.uint64(0)], np.cumsum((text + np.uint64(1)) * powers[place], dtype=np.uint64)])
-    starts = np.arange(len(text)) - place
-    contexts[-1] = running[:-1] - running[starts]
-    _, first, at = np.unique(contexts[-1] * A + text, return_index=True, return_inverse=True)
-    return text[first], contexts.take(first, axis=1), word, at
-
-
-def _bits(text: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: the bit, and every context's slot, over all bytes."""
+        last[k:] |= byte[:-k] << np.uint64(8 * k)
+    begins = np.flatnonzero(own == END[0]) + 1
+    for k in range(max(ORDERS)):
+        last[begins[begins + k < len(own)] + k] &= np.uint64((1 << 8 * (k + 1)) - 1)
+    new_word = np.ones(len(own), bool)
+    new_word[1:] = (own[:-1] == SPACE[0]) | (own[:-1] == END[0])
+    starts = np.maximum.accumulate(np.where(new_word, places, 0))
+    within = places - starts
+    powers = np.cumprod(np.full(int(within.max(initial=0)) + 1, B, np.uint64))
+    running = np.concatenate([[np.uint64(0)], np.cumsum((byte + np.uint64(1)) * powers[within], dtype=np.uint64)])
+    beginning = running[:-1] - running[starts]
+    return Spelled(last[lead:], beginning[lead:], ((beginning * A + last) * B)[lead:])
+
+
+def _distinct(spelled: Spelled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct bytes with their contexts' hashes, and for each byte the place of its distinct byte."""
+    key = spelled.key
+    # Equal keys meet in this order; their low bits give way to the places.
+    low = np.uint64((1 << len(key).bit_length()) - 1)
+    order = (np.sort((key & ~low) | np.arange(len(key), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = key[order]
+    differs = np.ones(len(key), bool)
+    differs[1:] = ordered[1:] != ordered[:-1]
+    first = order[differs]
+    # Neighbours share their last bytes, so that they find the same counts in a core's cache.
+    alike = np.argsort((spelled.last[first] >> np.uint64(8)).astype(np.uint32).byteswap())
+    rank = np.empty(len(first), np.int64)
+    rank[alike] = np.arange(len(first))
+    at = np.empty(len(key), np.int64)
+    at[order] = rank[np.cumsum(differs) - 1]
+    last, beginning, _ = spelled.take(first[alike])
+    contexts = [((last >> np.uint64(8) & np.uint64((1 << 8 * k) - 1)) + np.uint64(1)) * A for k in ORDERS]
+    return last & np.uint64(255), np.stack([*contexts, beginning]), at
+
+
+def _bits(byte: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of a byte's eight bits: the bit, and every context's slot, over all bytes.
+
+    A context is hashed for every four bits, whose slots lie side by side.
+    """
     own = (np.arange(CONTEXTS, dtype=np.int64) << SLOT_BITS)[:, None]
-    node = np.ones(len(text), np.uint64)
+    node = np.ones(len(byte), np.uint64)
     for k in range(7, -1, -1):
-        mixed = (contexts ^ (node * B)) * A
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * B
-        bit = (text >> np.uint64(k)) & np.uint64(1)
-        yield bit.astype(np.int64), (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + own
-        node = node * np.uint64(2) + bit
-
-
-def _runs(words: list[bytes], most: int) -> Iterator[tuple[int, int]]:
-    """Runs of at most ``most`` words and about as many bytes as are handled at once."""
-    start = size = 0
-    for i, word in enumerate(words):
-        if i > start and (i - start == most or size + len(word) > BYTES_AT_ONCE):
-            yield start, i
-            start, size = i, 0
-        size += len(word)
-    if words:
-        yield start, len(words)
-
-
-def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each bit followed each hashed context, as blocks of the whole table."""
-    counts = np.zeros((SLOTS, 2), np.float64)
+        if k % 4 == 3:
+            mixed = (contexts ^ (node * B)) * A
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * B
+            slots = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + own
+            within = np.ones(len(byte), np.int64)
+        bit = ((byte >> np.uint64(k)) & np.uint64(1)).astype(np.int64)
+        yield bit, slots ^ within
+        within = within * 2 + bit
+        node = node * np.uint64(2) + bit.astype(np.uint64)
+
+
+def _runs(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
+    """Running text cut after words into runs of about ``size`` bytes.
+
+    Each run begins with the bytes before it that its contexts reach, and comes with their number.
+    """
+    start = 0
+    while start < len(text):
+        end = text.find(SPACE, start + size) + 1 or len(text)
+        lead = min(start, max(ORDERS))
+        yield text[start - lead : end], lead
+        start = end
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, times = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-        for start, end in _runs(words, BYTES_AT_ONCE):
-            text, contexts, word, at = _spelled(words[start:end])
-            weight = np.bincount(at, times[start:end][word])
-            for bit, slots in _bits(text, contexts):
-                for row in slots:
-                    np.add.at(counts.reshape(-1), row * 2 + bit, weight)
-    for i in range(0, SLOTS, BLOCK):
-        if counts[i : i + BLOCK].any():
-            yield pa.record_batch({"block": pa.array([i // BLOCK]), "counts": pa.array([counts[i : i + BLOCK].astype(np.float32).tobytes()])})
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What training texts teach: blocks of the table of counts, and as block -1 the mixer's own tables.
+
+    The weights are multiplied by the number of bytes they rest on, which stands last.
+    """
+    mixer, seen, size = Mixer(np.zeros(SLOTS * 2, np.float32)), 0, FIRST_BYTES
+    for part in _parts(batches):
+        for run, lead in _runs(b"".join(SPACE.join((*_words(t), END)) for t in part.column("text").to_pylist()), size):
+            mixer.learn(run, lead)
+            seen += len(run) - lead
+        size = BYTES_AT_ONCE
+    if seen:
+        counts = mixer.counts.reshape(-1, BLOCK * 2)
+        own = np.concatenate([mixer.weights.reshape(-1) * seen, mixer.refined.reshape(-1), [seen]]).astype(np.float32)
+        for block, values in [(-1, own), *((i, x) for i, x in enumerate(counts) if x.any())]:
+            yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([values.tobytes()])})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,77 +187,100 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Mixer:
     """Gated weights over the contexts' predictions, and the table that refines the result.
 
-    All log odds here are those of the bit that does come next.  Mixing has no
-    constant term, so the other bit's are their negatives and the two
-    probabilities add up to one.
+    Mixing has no constant term, so the log odds of a zero are the negatives of
+    those of a one, and the two probabilities add up to one.
     """
 
     def __init__(self, counts: np.ndarray):
-        self.pairs = np.asarray(counts).reshape(-1).view(np.uint64)  # a slot's two counts are fetched together
-        self.weights = np.full((GATES, CONTEXTS), 1.2 / CONTEXTS, np.float32)
-        self.refined = np.zeros((GATES, REFINED, 2))
-
-    def predict(self, slots: np.ndarray, bit: np.ndarray, seen: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each context's log odds, the gate, and the mixed log odds.
-
-        ``seen`` occurrences of the bit at hand are left out of the counts.  The
-        gate is how often, by powers of two, the word's beginning occurs.
-        """
-        both = self.pairs[slots].view(np.float32).reshape(*slots.shape, 2)
-        own, other = np.where(bit, both[:, :, 1], both[:, :, 0]), np.where(bit, both[:, :, 0], both[:, :, 1])
-        if seen:
-            own = np.maximum(own - np.float32(seen), 0)
-        each = np.log((own + PRIOR) / (other + PRIOR))
-        gate = np.minimum(np.frexp(own[-1] + other[-1])[1], GATES - 1)
-        odds = each[0] * self.weights[gate, 0]
+        self.counts = np.asarray(counts).reshape(-1)
+        self.weights = np.full((CONTEXTS, GATES), 1.2 / CONTEXTS, np.float32)
+        self.refined = np.zeros((GATES * REFINED, 2))
+
+    def known(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every slot the log odds of a one, and the gate: how often it was counted, by powers of two."""
+        zeros, ones = self.counts.reshape(-1, 2).T
+        return np.log((ones + PRIOR) / (zeros + PRIOR)), np.minimum(np.frexp(zeros + ones)[1], GATES - 1).astype(np.uint8)
+
+    def mixed(self, each: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Mixed log odds of a one."""
+        odds = each[0] * self.weights[0].take(gate)
         for k in range(1, CONTEXTS):
-            odds += each[k] * self.weights[gate, k]
-        return each, gate, np.clip(odds, -16, 16)
-
-    def learn(self, words: list[bytes], times: np.ndarray) -> None:
-        """One online step for each bit position over some words, weighted by their counts."""
-        text, contexts, word, at = _spelled(words)
-        weight = np.bincount(at, times[word])
-        for bit, slots in _bits(text, contexts):
-            each, gate, odds = self.predict(slots, bit, seen=1)
-            error = weight / (1 + np.exp(odds))
-            total = np.maximum(np.bincount(gate, weight, GATES), 1)
-            for k in range(CONTEXTS):
-                self.weights[:, k] += RATE * np.bincount(gate, error * each[k], GATES) / total
-            np.add.at(self.refined, (gate, _level(odds), (odds > 0).astype(np.int64)), weight)
+            odds += each[k] * self.weights[k].take(gate)
+        return np.clip(odds, -14, 14)
+
+    def learn(self, text: bytes, lead: int = 0) -> None:
+        """Learn online from a run of text after its first ``lead`` bytes, which is then counted."""
+        byte, contexts, at = _distinct(_spelled(text, lead))
+        weight = np.bincount(at).astype(np.float32)
+        known, gates = self.known()
+        steps, seen = len(byte) // TOGETHER + 1, []
+        for i in range(steps):  # each step sees all kinds of contexts
+            times = weight[i::steps]
+            for bit, slots in _bits(byte[i::steps], contexts[:, i::steps]):
+                each, gate = known.take(slots), gates.take(slots[-1]).astype(np.int64)
+                odds = self.mixed(each, gate)
+                error = times * (bit.astype(np.float32) - 1 / (1 + np.exp(-odds)))
+                total = np.maximum(np.bincount(gate, times, GATES), 1)
+                for k in range(CONTEXTS):
+                    self.weights[k] += RATE * np.bincount(gate, error * each[k], GATES) / total
+                place = (gate * REFINED + _level(odds)) * 2 + ((odds > 0) == bit)
+                self.refined += np.bincount(place, times, self.refined.size).reshape(self.refined.shape)
+                seen.append((slots * 2 + bit).astype(np.int32))
+        slots = np.concatenate(seen, axis=1)
+        weights = np.concatenate([np.tile(weight[i::steps], 8) for i in range(steps)])
+        for k in range(CONTEXTS):
+            start = k << SLOT_BITS + 1
+            self.counts[start : start + (2 << SLOT_BITS)] += np.bincount(slots[k] - start, weights, 2 << SLOT_BITS)
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, ...]:
+        """What ``known`` gives, and the refinement as a factor of the likelier bit's probability and an addend."""
+        total = self.refined.sum(axis=1) + 8
+        return *self.known(), (0.5 + 4 / total), self.refined[:, 1] / total / 2
+
+    @cached_property
+    def met(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of bytes predicted before, and their log10 probabilities; a later byte takes an earlier one's place."""
+        keys = np.zeros(1 << MET_BITS, np.uint64)
+        keys[0] = ~keys[0]  # no key at this place is like that
+        return keys, np.zeros(len(keys))
+
+    def spell(self, text: bytes, lead: int = 0) -> np.ndarray:
+        """log10 probability of each word with its end, in order, in a run of text after its first ``lead`` bytes."""
+        spelled, (keys, scores) = _spelled(text, lead), self.met
+        place = (spelled.key >> np.uint64(64 - MET_BITS)).astype(np.int64)
+        score, new = scores[place], np.flatnonzero(keys[place] != spelled.key)
+        if len(new):
+            byte, contexts, at = _distinct(spelled.take(new))
+            score[new] = self.predict(byte, contexts)[at]
+            keys[place[new]], scores[place[new]] = spelled.key[new], score[new]
+        own = np.frombuffer(text, np.uint8)[lead:]
+        ends = np.flatnonzero((own == SPACE[0]) | (own == END[0]))
+        return np.add.reduceat(score, np.concatenate([[0], ends[:-1] + 1]))
+
+    def predict(self, byte: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """log10 probability of each byte after its contexts."""
+        known, gates, factor, addend = self.tables
+        chance = np.ones(len(byte))
+        for i in range(0, len(byte), TOGETHER):
+            for bit, slots in _bits(byte[i : i + TOGETHER], contexts[:, i : i + TOGETHER]):
+                gate = gates.take(slots[-1]).astype(np.int64)
+                odds = self.mixed(known.take(slots), gate)
+                place = gate * REFINED + _level(odds)
+                likelier = factor.take(place) / (1 + np.exp(-np.abs(odds))) + addend.take(place)
+                likelier[odds == 0] = 0.5
+                chance[i : i + TOGETHER] *= np.where((odds > 0) == bit, likelier, 1 - likelier)
+        return np.log10(chance)
 
     def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its end."""
-        text, contexts, word, at = _spelled(words)
-        total = np.zeros(len(text))
-        for bit, slots in _bits(text, contexts):
-            _, gate, odds = self.predict(slots, bit)
-            likelier = 1 / (1 + np.exp(-np.abs(odds)))
-            seen = self.refined[gate, _level(odds)]
-            likelier = (likelier + (seen[:, 1] + 8 * likelier) / (seen.sum(axis=1) + 8)) / 2
-            total += np.log10(np.where(odds > 0, likelier, np.where(odds < 0, 1 - likelier, 0.5)))
-        return np.bincount(word, total[at], len(words))
+        """log10 probability of each word with its end, as the first of a text."""
+        return self.spell(b"".join(END + (w if w == END else w + SPACE) for w in words))[1::2]
 
 
 def _level(odds: np.ndarray) -> np.ndarray:
     return np.rint(np.minimum(np.abs(odds), 8) * 4).astype(np.int64)
 
 
-def _learned(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's weights, as their mean over all steps, and refining table, with the words they rest on."""
-    mixer, seen = Mixer(shared_array(name, "float32")), 0
-    weights = np.zeros(mixer.weights.size)
-    for batch in batches:
-        words, times = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-        for start, end in _runs(words, WORDS_AT_ONCE):
-            mixer.learn(words[start:end], times[start:end])
-            weights += mixer.weights.reshape(-1) * (end - start)
-            seen += end - start
-    if seen:
-        values = np.concatenate([weights, mixer.refined.reshape(-1)])
-        yield pa.record_batch({"place": pa.array(np.arange(len(values) + 1)), "value": pa.array([*values, float(seen)])})
-
-
 class Model(NamedTuple):
     """A fitted model: the name of its shared counts, and its own small tables."""
 
@@ -223,29 +294,26 @@ class Model(NamedTuple):
         return mixer
 
 
-def train(words: DataFrame) -> Model:
-    """Fit the model to training words (word, n) and share its counts with the executors.
+def train(texts: DataFrame) -> Model:
+    """Fit the model to training texts and share its counts with the executors.
 
-    All words count.  Each task adapts its own weights over its share of them;
+    All texts count.  Each task adapts its own weights over its share of them;
     the model takes their mean.
     """
-    spark = words.sparkSession
-    words = words.filter("n > 0")
-    blocks = words.mapInArrow(_context_counts, "block long, counts binary").repartition("block").mapInArrow(
+    blocks = texts.select("text").mapInArrow(_learned, "block long, counts binary").repartition("block").mapInArrow(
         _summed, "block long, counts binary"
     )
     counts = np.zeros((SLOTS // BLOCK, BLOCK * 2), np.float32)
-    for row in blocks.toLocalIterator():
-        counts[row.block] = np.frombuffer(row.counts, np.float32)
-    name = share_array(spark, counts, "contexts")
-    learned = words.mapInArrow(partial(_learned, name), "place long, value double").groupBy("place").agg(F.sum("value"))
-    values = np.array([value for _, value in sorted(map(tuple, learned.collect()))])
     mixer = Mixer(counts)
-    if len(values):
-        cut = mixer.weights.size
-        mixer.weights = (values[:cut] / values[-1]).astype(np.float32).reshape(mixer.weights.shape)
-        mixer.refined = values[cut:-1].reshape(mixer.refined.shape)
-    return Model(name, mixer.weights, mixer.refined)
+    for row in blocks.toLocalIterator():
+        values = np.frombuffer(row.counts, np.float32)
+        if row.block >= 0:
+            counts[row.block] = values
+        else:
+            cut = mixer.weights.size
+            mixer.weights = (values[:cut] / values[-1]).reshape(mixer.weights.shape)
+            mixer.refined = values[cut:-1].astype(np.float64).reshape(mixer.refined.shape)
+    return Model(share_array(texts.sparkSession, counts, "contexts"), mixer.weights, mixer.refined)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -281,20 +349,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _scored_words(model: Model, smallest: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    mixer = model.mixer()
+def _keyed(smallest: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their keys and their smoothed share of all training words."""
     for batch in batches:
-        words = batch.column("word").to_pylist()
-        scores = [mixer.score(words[start:end]) for start, end in _runs(words, BYTES_AT_ONCE)]
+        n = batch.column("n").to_numpy()
         yield pa.record_batch(
             {
                 "word": batch.column("word"),
-                "key": pa.array([_key(w) for w in words], pa.int64()),
+                "key": pa.array([_key(w) for w in batch.column("word").to_pylist()], pa.int64()),
                 "n": batch.column("n"),
                 "all": batch.column("all"),
-                "known": pa.array(batch.column("n").to_numpy() > 0),
-                "base": np.log10(batch.column("n").to_numpy() + 1.0) + smallest,
-                "score": np.concatenate(scores) if scores else np.array([]),
+                "known": pa.array(n > 0),
+                "base": np.log10(n + 1.0) + smallest,
             }
         )
 
@@ -339,14 +405,13 @@ def followers(pairs: Iterable[tuple[bytes, bytes, int]], known: dict[bytes, tupl
     return out
 
 
-def _in_order(words: list[bytes], following: dict[bytes, Follower]) -> float:
-    """What preceding words change in the score of a text, given as its words and end."""
-    change, before = 0.0, END
+def _in_order(words: list[bytes], frequent: dict[bytes, tuple[bool, float, float]], following: dict[bytes, Follower]) -> Iterator[float]:
+    """log10 probability of each word of a text after the one before it; none for words that are not frequent."""
+    found = following.get(END)
     for word in words:
-        if found := following.get(before):
-            change += found.words.get(word, found.others)
-        before = word
-    return change
+        alone = frequent[word][2] if word in frequent else -inf
+        yield alone + found.words.get(word, found.others) if found else alone
+        found = following.get(word)
 
 
 def _key(word: bytes) -> int:
@@ -354,38 +419,42 @@ def _key(word: bytes) -> int:
 
 
 def _scored_texts(
-    frequent: dict[bytes, tuple[bool, float, float]], following: dict[bytes, Follower], batches: Iterator[pa.RecordBatch]
+    model: Model, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's sums over frequent words, and its other words' keys and counts."""
+    """Each text's score, its sums over frequent words, and its other words' keys and counts."""
     task, row = TaskContext.get().partitionId() << 40, 0
     kind = pa.list_(pa.struct({"key": pa.int64(), "times": pa.int64()}))
-    for batch in batches:
+    mixer, (frequent, following) = model.mixer(), shared.value
+    for part in _parts(batches):
         out: list[dict] = []
-        for text in batch.column("text").to_pylist():
+        texts, by_word = [], array("d")
+        for text in part.column("text").to_pylist():
             words = _words(text)
             words.append(END)
-            times = Counter(words)
-            known, base, score, rest = 0, 0.0, _in_order(words, following), []
-            for word, n in times.items():
+            texts.append(SPACE.join(words))
+            by_word.extend(_in_order(words, frequent, following))
+            known, base, rest = 0, 0.0, []
+            for word, n in Counter(words).items():
                 if found := frequent.get(word):
                     known += n * found[0]
                     base += n * found[1]
-                    score += n * found[2]
                 else:
                     rest.append({"key": _key(word), "times": n})
-            out.append({"row": task + row, "n_tokens": len(words), "n_known": known, "base": base, "score": score, "rest": rest})
+            out.append({"row": task + row, "n_tokens": len(words), "n_known": known, "base": base, "rest": rest})
             row += 1
-        columns = {name: pa.array([x[name] for x in out]) for name in ("row", "n_tokens", "n_known", "base", "score")} if out else {}
-        if out:
-            yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "held_out": batch.column("held_out"),
-                    **columns,
-                    "n_bytes": pa.array([len((t or "").encode()) for t in batch.column("text").to_pylist()]),
-                    "rest": pa.array([x["rest"] for x in out], kind),
-                }
-            )
+        columns = {name: pa.array([x[name] for x in out]) for name in ("row", "n_tokens", "n_known", "base")}
+        spelled = np.concatenate([mixer.spell(*run) for run in _runs(b"".join(texts), BYTES_AT_ONCE)])
+        both = (np.logaddexp(spelled * log(10), np.frombuffer(by_word) * log(10)) - log(2)) / log(10)
+        yield pa.record_batch(
+            {
+                "doc_id": part.column("doc_id"),
+                "held_out": part.column("held_out"),
+                **columns,
+                "score": np.add.reduceat(both, np.cumsum([0, *(x["n_tokens"] for x in out[:-1])])),
+                "n_bytes": pa.array([len((t or "").encode()) for t in part.column("text").to_pylist()]),
+                "rest": pa.array([x["rest"] for x in out], kind),
+            }
+        )
 
 
 def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -410,21 +479,18 @@ def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: st
         F.coalesce(F.sum("all"), F.lit(0)).alias("all"),
     ).first()
     smallest = -log10(size.tokens + size.distinct + 1)
-    scored = stored(
-        words.mapInArrow(
-            partial(_scored_words, train(words), smallest),
-            "word binary, key long, n long, `all` long, known boolean, base double, score double",
-        ),
-        "scored-words",
-    )
+    keyed = stored(
+        words.mapInArrow(partial(_keyed, smallest), "word binary, key long, n long, `all` long, known boolean, base double"),
+        "keyed-words",
+    ).withColumn("alone", F.log10("n") + smallest)
     common = F.col("all") >= max(2, FREQUENT_SHARE * size["all"])
     frequent = {
-        bytes(r.word): (r.known, r.base, r.score)
-        for r in scored.filter(common).select("word", "known", "base", "score").toLocalIterator()
+        bytes(r.word): (r.known, r.base, -inf if r.alone is None else r.alone)
+        for r in keyed.filter(common).select("word", "known", "base", "alone").toLocalIterator()
     }
     paired = {
-        bytes(r.word): (r.n, r.score)
-        for r in scored.filter(F.col("n") >= max(2, PAIRED_SHARE * size.tokens)).select("word", "n", "score").toLocalIterator()
+        bytes(r.word): (r.n, r.alone)
+        for r in keyed.filter(F.col("n") >= max(2, PAIRED_SHARE * size.tokens)).select("word", "n", "alone").toLocalIterator()
     }
     names = frozenset(paired)
     pairs = (
@@ -438,20 +504,18 @@ def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: st
     shared = rows.sparkSession.sparkContext.broadcast((frequent, following))
     texts = stored(
         rows.mapInArrow(
-            lambda batches: _scored_texts(*shared.value, batches),
+            partial(_scored_texts, train(rows.filter("not held_out")), shared),
             "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double,"
             " n_bytes long, rest array<struct<key: long, times: long>>",
         ),
         "scored-texts",
     )
-    rare = texts.select("row", F.inline("rest")).join(scored.filter(~common).drop("word", "n"), "key")
+    rare = texts.select("row", F.inline("rest")).join(keyed.filter(~common).select("key", "known", "base"), "key")
     sums = rare.groupBy("row").agg(
         F.sum(F.col("known").cast("long") * F.col("times")).alias("more_known"),
         F.sum(F.col("base") * F.col("times")).alias("more_base"),
-        F.sum(F.col("score") * F.col("times")).alias("more_score"),
     )
     none = F.lit(0)
-    score = F.col("score") + F.coalesce("more_score", none)
     return texts.drop("rest").join(sums, "row", "left").select(
         "doc_id",
         "held_out",
@@ -459,8 +523,8 @@ def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: st
         (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", none)).alias("base_score"),
-        score.alias("score"),
-        (-score / log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        "score",
+        (-F.col("score") / log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

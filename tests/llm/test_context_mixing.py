@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from starmart.llm.context_mixing import END, SLOTS, Mixer, document_scores, followers, score_texts
+from starmart.llm.context_mixing import END, SLOTS, Mixer, _runs, document_scores, followers, score_texts
 from starmart.sources.tables import read_table
 
 
@@ -72,3 +72,22 @@ def test_next_words_share_one_probability():
     for found in followers(pairs, known).values():
         assert sum(p * 10 ** found.words.get(w, found.others) for w, p in spelled.items()) < 1
         assert all(p * 10 ** found.words.get(w, found.others) > 0 for w, p in spelled.items())
+
+
+def test_spelling_of_new_words_depends_on_the_words_before(spark):
+    # Made-up words: z follows words that end in q, b those that end in m; nearly every word occurs once.
+    draw = np.random.default_rng(5).choice(list("acdefghijklnoprstu"), (3000, 6))
+    learned = ["".join([*a[:3], "q z" if i % 2 else "m b", *a[3:]]) for i, a in enumerate(draw)]
+    held = ["tvuq zxvy tvum bxvy", "tvuq bxvy tvum zxvy"]
+    frame = spark.createDataFrame(enumerate([*held, *learned]), "doc_id long, text string")
+    as_learned, swapped = (r.score for r in score_texts(frame, "doc_id < 2").filter("held_out").orderBy("doc_id").collect())
+    assert swapped < as_learned - 1
+
+
+def test_texts_cut_into_runs_are_spelled_as_whole():
+    mixer = Mixer(np.random.default_rng(1).integers(0, 9, SLOTS * 2).astype(np.float32))
+    text = b"at a cab of an old man \n\nof it \nx \n"
+    whole = mixer.spell(text)
+    assert np.concatenate([mixer.spell(*run) for run in _runs(text, 4)]) == pytest.approx(whole)
+    assert whole[-5:-2] == pytest.approx(mixer.spell(b"of it \n"))  # other texts don't matter
+    assert whole[2] != pytest.approx(mixer.spell(b"cab ")[0])  # the words before do
