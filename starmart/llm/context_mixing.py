@@ -8,7 +8,8 @@ table refines its probability.  Weights and table are learned online: each run o
 training text is predicted from what came before it, and then counted.
 
 Bytes that follow the same contexts are predicted once for each run of text, so
-this cost follows the different spellings in a run, not its length.
+this cost follows the different spellings in a run, not its length.  Each context
+is looked up and counted once for each different byte after it.
 
 A second model predicts whole words from the word before: the counts of frequent
 pairs are mixed with the word's own share in the logistic domain, weighed by how well
@@ -18,15 +19,14 @@ that the probabilities of all next words still add up to at most one.
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from math import inf, log, log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,6 @@ REFINED = 33
 END, SPACE = b"\n", b" "
 #: Words of at least this share of all words are scored in place; the others are joined.
 FREQUENT_SHARE = 2e-6
-COUNTED = 400_000
 #: Pairs are counted of words with at least this share of all training words, and kept from the second share on.
 PAIRED_SHARE, PAIR_SHARE = 1e-4, 2e-6
 #: Occurrences of the preceding word at which the pair's counts weigh as much as the spelling.
@@ -81,61 +80,100 @@ def _spelled(text: bytes, lead: int = 0) -> Spelled:
     The last bytes run on over words and end where a text begins.
     """
     own = np.frombuffer(text, np.uint8)
-    byte, places = own.astype(np.uint64), np.arange(len(own))
-    last = byte.copy()
-    for k in range(1, max(ORDERS) + 1):
-        last[k:] |= byte[:-k] << np.uint64(8 * k)
+    byte = own.astype(np.uint64)
+    # Eight bytes are read at every place, the place's own byte last.
+    last = np.ndarray(len(text), ">u8", bytes(7) + text, strides=(1,)) & np.uint64((1 << 8 * (max(ORDERS) + 1)) - 1)
     begins = np.flatnonzero(own == END[0]) + 1
     for k in range(max(ORDERS)):
         last[begins[begins + k < len(own)] + k] &= np.uint64((1 << 8 * (k + 1)) - 1)
     new_word = np.ones(len(own), bool)
     new_word[1:] = (own[:-1] == SPACE[0]) | (own[:-1] == END[0])
-    starts = np.maximum.accumulate(np.where(new_word, places, 0))
-    within = places - starts
-    powers = np.cumprod(np.full(int(within.max(initial=0)) + 1, B, np.uint64))
-    running = np.concatenate([[np.uint64(0)], np.cumsum((byte + np.uint64(1)) * powers[within], dtype=np.uint64)])
-    beginning = running[:-1] - running[starts]
+    words = np.flatnonzero(new_word)
+    sizes = np.diff(words, append=len(own))
+    within = np.arange(len(own)) - np.repeat(words, sizes)
+    powers = np.cumprod(np.full(int(sizes.max(initial=1)), B, np.uint64))
+    running = np.cumsum((byte + np.uint64(1)) * powers.take(within, mode="clip"), dtype=np.uint64)
+    running = np.concatenate([[np.uint64(0)], running[:-1]])
+    beginning = running - np.repeat(running[words], sizes)
     return Spelled(last[lead:], beginning[lead:], ((beginning * A + last) * B)[lead:])
 
 
-def _distinct(spelled: Spelled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bytes with their contexts' hashes, and for each byte the place of its distinct byte."""
-    key = spelled.key
-    # Equal keys meet in this order; their low bits give way to the places.
+def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in an order in which equal keys meet, and where in it each distinct key begins."""
+    # The keys' low bits give way to the places.
     low = np.uint64((1 << len(key).bit_length()) - 1)
-    order = (np.sort((key & ~low) | np.arange(len(key), dtype=np.uint64)) & low).astype(np.int64)
-    ordered = key[order]
-    differs = np.ones(len(key), bool)
-    differs[1:] = ordered[1:] != ordered[:-1]
-    first = order[differs]
-    # Neighbours share their last bytes, so that they find the same counts in a core's cache.
-    alike = np.argsort((spelled.last[first] >> np.uint64(8)).astype(np.uint32).byteswap())
-    rank = np.empty(len(first), np.int64)
-    rank[alike] = np.arange(len(first))
-    at = np.empty(len(key), np.int64)
-    at[order] = rank[np.cumsum(differs) - 1]
-    last, beginning, _ = spelled.take(first[alike])
-    contexts = [((last >> np.uint64(8) & np.uint64((1 << 8 * k) - 1)) + np.uint64(1)) * A for k in ORDERS]
-    return last & np.uint64(255), np.stack([*contexts, beginning]), at
-
-
-def _bits(byte: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: the bit, and every context's slot, over all bytes.
-
-    A context is hashed for every four bits, whose slots lie side by side.
+    order = key & ~low
+    order |= np.arange(len(key), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ordered = key.take(order, mode="clip")
+    return order, np.flatnonzero(np.concatenate([[len(key) > 0], ordered[1:] != ordered[:-1]]))
+
+
+def _numbered(order: np.ndarray, begins: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each place the rank of its distinct key."""
+    at = np.empty(len(order), np.int64)
+    at[order] = np.repeat(rank, np.diff(begins, append=len(order)))
+    return at
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the values, and each one's rank in it."""
+    order = np.argsort(values)
+    rank = np.empty(len(values), np.int64)
+    rank[order] = np.arange(len(values))
+    return order, rank
+
+
+def _recent(last: np.ndarray) -> np.ndarray:
+    """The bytes before each byte, the nearest one highest."""
+    return (last >> np.uint64(8)).astype(np.uint32).byteswap()
+
+
+class Turns(NamedTuple):
+    """One context's distinct turns, each a context with the byte after it.
+
+    ``bits`` and ``slots`` have a row for each of the byte's eight bits; ``at`` is the turn of each byte.
     """
-    own = (np.arange(CONTEXTS, dtype=np.int64) << SLOT_BITS)[:, None]
-    node = np.ones(len(byte), np.uint64)
-    for k in range(7, -1, -1):
-        if k % 4 == 3:
-            mixed = (contexts ^ (node * B)) * A
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * B
-            slots = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + own
-            within = np.ones(len(byte), np.int64)
-        bit = ((byte >> np.uint64(k)) & np.uint64(1)).astype(np.int64)
-        yield bit, slots ^ within
-        within = within * 2 + bit
-        node = node * np.uint64(2) + bit.astype(np.uint64)
+
+    bits: np.ndarray
+    slots: np.ndarray
+    at: np.ndarray
+
+
+def _turns(spelled: Spelled) -> list[Turns]:
+    """The turns of every context.  Far fewer than the bytes, they are looked up and counted in their place."""
+    byte, before, recent = spelled.last & np.uint64(255), spelled.last >> np.uint64(8), _recent(spelled.last).astype(np.uint64)
+    out = []
+    for k, length in enumerate(ORDERS):
+        # Turns are numbered in the order of the bytes before, as the bytes themselves are.
+        order, begins = _sorted((recent >> np.uint64(32 - 8 * length) << np.uint64(32)) | (byte << np.uint64(24)))
+        first = order[begins]
+        context = ((before[first] & np.uint64((1 << 8 * length) - 1)) + np.uint64(1)) * A
+        out.append(Turns(*_slots(byte[first], context, k), _numbered(order, begins, np.arange(len(begins)))))
+    order, begins = _sorted((spelled.beginning * A + byte) * B)
+    alike, rank = _ranked(order[begins])
+    first = order[begins[alike]]
+    return [*out, Turns(*_slots(byte[first], spelled.beginning[first], len(ORDERS)), _numbered(order, begins, rank))]
+
+
+def _slots(byte: np.ndarray, context: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a byte's eight bits: the bit, and its slot in the context of this number.
+
+    The context is hashed for every four bits, whose slots lie side by side.
+    """
+    bits = np.unpackbits(byte.astype(np.uint8)[None], axis=0)
+    slots = np.empty((8, len(byte)), np.int64)
+    for start, node in ((0, np.uint64(1)), (4, (byte >> np.uint64(4)) + np.uint64(16))):
+        mixed = (context ^ (node * B)) * A
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * B
+        first = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (number << SLOT_BITS)
+        within = np.ones(len(byte), np.int64)
+        for k in range(start, start + 4):
+            np.bitwise_xor(first, within, out=slots[k])
+            within = within * 2 + bits[k]
+    return bits, slots
 
 
 def _runs(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
@@ -162,14 +200,14 @@ def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The weights are multiplied by the number of bytes they rest on, which stands last.
     """
-    mixer, seen, size = Mixer(np.zeros(SLOTS * 2, np.float32)), 0, FIRST_BYTES
+    mixer, seen, size = Mixer(np.zeros(SLOTS * 2)), 0, FIRST_BYTES
     for part in _parts(batches):
-        for run, lead in _runs(b"".join(SPACE.join((*_words(t), END)) for t in part.column("text").to_pylist()), size):
+        for run, lead in _runs(_Words.of(part.column("text")).running(), size):
             mixer.learn(run, lead)
             seen += len(run) - lead
         size = BYTES_AT_ONCE
     if seen:
-        counts = mixer.counts.reshape(-1, BLOCK * 2)
+        counts = mixer.counts.astype(np.float32).reshape(-1, BLOCK * 2)
         own = np.concatenate([mixer.weights.reshape(-1) * seen, mixer.refined.reshape(-1), [seen]]).astype(np.float32)
         for block, values in [(-1, own), *((i, x) for i, x in enumerate(counts) if x.any())]:
             yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([values.tobytes()])})
@@ -184,6 +222,35 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([counts.astype(np.float32).tobytes()])})
 
 
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a one, from counts of zeros and ones in the last dimension."""
+    zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+    return np.log((ones + PRIOR) / (zeros + PRIOR))
+
+
+def _gates(counts: np.ndarray) -> np.ndarray:
+    """The gate of such counts: how often a slot was counted, by powers of two."""
+    return np.minimum(np.frexp(counts[..., 0] + counts[..., 1])[1], GATES - 1).astype(np.uint8)
+
+
+def _looked_up(
+    turns: list[Turns], odds: list[np.ndarray], gate: np.ndarray, cuts: list[slice]
+) -> Iterator[tuple[slice, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """For each cut of the bytes, and each of their eight bits: the bit, every context's log odds of a one, and the gate.
+
+    ``odds`` are those of each context's turns, and ``gate`` that of the last one's.
+    """
+    odds, gate, bits = [np.ascontiguousarray(x.T) for x in odds], np.ascontiguousarray(gate.T), np.ascontiguousarray(turns[-1].bits.T)
+    for cut in cuts:
+        each = np.stack([x.take(t.at[cut], axis=0, mode="clip") for x, t in zip(odds, turns)])
+        own = turns[-1].at[cut]
+        yield cut, zip(
+            bits.take(own, axis=0, mode="clip").T.astype(np.float32, order="C"),
+            np.ascontiguousarray(each.transpose(2, 0, 1)),
+            gate.take(own, axis=0, mode="clip").T.astype(np.int64, order="C"),
+        )
+
+
 class Mixer:
     """Gated weights over the contexts' predictions, and the table that refines the result.
 
@@ -196,47 +263,39 @@ class Mixer:
         self.weights = np.full((CONTEXTS, GATES), 1.2 / CONTEXTS, np.float32)
         self.refined = np.zeros((GATES * REFINED, 2))
 
-    def known(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every slot the log odds of a one, and the gate: how often it was counted, by powers of two."""
-        zeros, ones = self.counts.reshape(-1, 2).T
-        return np.log((ones + PRIOR) / (zeros + PRIOR)), np.minimum(np.frexp(zeros + ones)[1], GATES - 1).astype(np.uint8)
-
     def mixed(self, each: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """Mixed log odds of a one."""
-        odds = each[0] * self.weights[0].take(gate)
-        for k in range(1, CONTEXTS):
-            odds += each[k] * self.weights[k].take(gate)
-        return np.clip(odds, -14, 14)
+        odds = (self.weights.take(gate, axis=1, mode="clip") * each).sum(axis=0)
+        return np.minimum(np.maximum(odds, -14), 14)
 
     def learn(self, text: bytes, lead: int = 0) -> None:
         """Learn online from a run of text after its first ``lead`` bytes, which is then counted."""
-        byte, contexts, at = _distinct(_spelled(text, lead))
-        weight = np.bincount(at).astype(np.float32)
-        known, gates = self.known()
-        steps, seen = len(byte) // TOGETHER + 1, []
-        for i in range(steps):  # each step sees all kinds of contexts
-            times = weight[i::steps]
-            for bit, slots in _bits(byte[i::steps], contexts[:, i::steps]):
-                each, gate = known.take(slots), gates.take(slots[-1]).astype(np.int64)
+        spelled = _spelled(text, lead)
+        order, begins = _sorted(spelled.key)
+        # Neighbours share their last bytes, so that they find the same counts in a core's cache.
+        alike, _ = _ranked(_recent(spelled.last[order[begins]]))
+        weight = np.diff(begins, append=len(order))[alike].astype(np.float32)
+        turns = _turns(spelled.take(order[begins[alike]]))
+        steps = len(weight) // TOGETHER + 1
+        cuts = [slice(i, None, steps) for i in range(steps)]  # each step sees all kinds of contexts
+        counts = [self.counts.reshape(-1, 2).take(t.slots, axis=0, mode="clip") for t in turns]
+        for cut, bits in _looked_up(turns, [_log_odds(x) for x in counts], _gates(counts[-1]), cuts):
+            times = weight[cut]
+            for bit, each, gate in bits:
                 odds = self.mixed(each, gate)
-                error = times * (bit.astype(np.float32) - 1 / (1 + np.exp(-odds)))
+                error = times * (bit - 1 / (1 + np.exp(-odds)))
                 total = np.maximum(np.bincount(gate, times, GATES), 1)
-                for k in range(CONTEXTS):
-                    self.weights[k] += RATE * np.bincount(gate, error * each[k], GATES) / total
+                self.weights += RATE * np.stack([np.bincount(gate, x, GATES) for x in error * each]) / total
                 place = (gate * REFINED + _level(odds)) * 2 + ((odds > 0) == bit)
                 self.refined += np.bincount(place, times, self.refined.size).reshape(self.refined.shape)
-                seen.append((slots * 2 + bit).astype(np.int32))
-        slots = np.concatenate(seen, axis=1)
-        weights = np.concatenate([np.tile(weight[i::steps], 8) for i in range(steps)])
-        for k in range(CONTEXTS):
-            start = k << SLOT_BITS + 1
-            self.counts[start : start + (2 << SLOT_BITS)] += np.bincount(slots[k] - start, weights, 2 << SLOT_BITS)
+        for bits, slots, at in turns:
+            np.add.at(self.counts, (slots * 2 + bits).reshape(-1), np.tile(np.bincount(at, weight), 8))
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, ...]:
-        """What ``known`` gives, and the refinement as a factor of the likelier bit's probability and an addend."""
-        total = self.refined.sum(axis=1) + 8
-        return *self.known(), (0.5 + 4 / total), self.refined[:, 1] / total / 2
+        """Every slot's log odds and gate, and the refinement as a factor of the likelier bit's probability and an addend."""
+        total, counts = self.refined.sum(axis=1) + 8, self.counts.reshape(-1, 2)
+        return _log_odds(counts), _gates(counts), (0.5 + 4 / total), self.refined[:, 1] / total / 2
 
     @cached_property
     def met(self) -> tuple[np.ndarray, np.ndarray]:
@@ -251,25 +310,28 @@ class Mixer:
         place = (spelled.key >> np.uint64(64 - MET_BITS)).astype(np.int64)
         score, new = scores[place], np.flatnonzero(keys[place] != spelled.key)
         if len(new):
-            byte, contexts, at = _distinct(spelled.take(new))
-            score[new] = self.predict(byte, contexts)[at]
+            order, begins = _sorted(spelled.key[new])
+            alike, rank = _ranked(_recent(spelled.last[new[order[begins]]]))
+            chance = self.predict(spelled.take(new[order[begins[alike]]]))
+            score[new[order]] = np.repeat(chance[rank], np.diff(begins, append=len(order)))
             keys[place[new]], scores[place[new]] = spelled.key[new], score[new]
         own = np.frombuffer(text, np.uint8)[lead:]
         ends = np.flatnonzero((own == SPACE[0]) | (own == END[0]))
         return np.add.reduceat(score, np.concatenate([[0], ends[:-1] + 1]))
 
-    def predict(self, byte: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after its contexts."""
+    def predict(self, spelled: Spelled) -> np.ndarray:
+        """log10 probability of each byte after what precedes it."""
         known, gates, factor, addend = self.tables
-        chance = np.ones(len(byte))
-        for i in range(0, len(byte), TOGETHER):
-            for bit, slots in _bits(byte[i : i + TOGETHER], contexts[:, i : i + TOGETHER]):
-                gate = gates.take(slots[-1]).astype(np.int64)
-                odds = self.mixed(known.take(slots), gate)
+        chance, turns = np.ones(len(spelled.last)), _turns(spelled)
+        odds = [known.take(t.slots, mode="clip") for t in turns]
+        cuts = [slice(i, i + TOGETHER) for i in range(0, len(chance), TOGETHER)]
+        for cut, bits in _looked_up(turns, odds, gates.take(turns[-1].slots, mode="clip"), cuts):
+            for bit, each, gate in bits:
+                odds = self.mixed(each, gate)
                 place = gate * REFINED + _level(odds)
                 likelier = factor.take(place) / (1 + np.exp(-np.abs(odds))) + addend.take(place)
                 likelier[odds == 0] = 0.5
-                chance[i : i + TOGETHER] *= np.where((odds > 0) == bit, likelier, 1 - likelier)
+                chance[cut] *= np.where((odds > 0) == bit, likelier, 1 - likelier)
         return np.log10(chance)
 
     def score(self, words: list[bytes]) -> np.ndarray:
@@ -316,37 +378,46 @@ def train(texts: DataFrame) -> Model:
     return Model(share_array(texts.sparkSession, counts, "contexts"), mixer.weights, mixer.refined)
 
 
-def _words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case."""
-    return (text or "").encode().lower().split()
+class _Words(NamedTuple):
+    """Words between ASCII white space, with A-Z in lower case, of several texts; an end follows each text.
 
+    ``different`` holds each word once, the end last; ``order`` the number of every word among them, and
+    ``sizes`` how many each text has.
+    """
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of words in all texts and in those that train the model."""
-    every: Counter[bytes] = Counter()
-    trained: Counter[bytes] = Counter()
+    different: pa.Array
+    order: np.ndarray
+    sizes: np.ndarray
 
-    def rows() -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "word": pa.array(every, pa.binary()),
-                "n": pa.array([trained[w] for w in every], pa.int64()),
-                "all": pa.array(every.values(), pa.int64()),
-            }
-        )
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Words:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        sizes = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64) + 1
+        coded = words.flatten().dictionary_encode()
+        order = np.full(sizes.sum(), len(coded.dictionary), np.int64)
+        inside = np.ones(len(order), bool)
+        inside[np.cumsum(sizes) - 1] = False
+        order[inside] = coded.indices.to_numpy()
+        return cls(pa.concat_arrays([coded.dictionary.cast(pa.binary()), pa.array([END])]), order, sizes)
 
-    for batch in batches:
-        for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-            words = _words(text)
-            words.append(END)
-            every.update(words)
-            if not held_out:
-                trained.update(words)
-            if len(every) > COUNTED:
-                yield rows()
-                every.clear()
-                trained.clear()
-    yield rows()
+    def running(self) -> bytes:
+        """The texts in a row, with a space after each word."""
+        spaced = pc.binary_join_element_wise(self.different[:-1], pa.scalar(SPACE), pa.scalar(b""))
+        return pa.concat_arrays([spaced, self.different[-1:]]).take(pa.array(self.order)).buffers()[2].to_pybytes()
+
+    def numbers(self, among: pa.Array) -> np.ndarray:
+        """The place of each different word ``among`` others, -1 if it is not there."""
+        return pc.index_in(self.different, among).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of words in all texts and in those that train the model."""
+    for part in _parts(batches):
+        words = _Words.of(part.column("text"))
+        held_out = np.repeat(part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), words.sizes)
+        every, held = (np.bincount(x, minlength=len(words.different)) for x in (words.order, words.order[held_out]))
+        yield pa.record_batch({"word": words.different, "n": every - held, "all": every})
 
 
 def _keyed(smallest: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,18 +436,18 @@ def _keyed(smallest: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _pairs(paired: frozenset[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often two of the ``paired`` words follow each other in training texts; an end precedes every text."""
-    for batch in batches:
-        times: Counter[tuple[bytes, bytes]] = Counter()
-        for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-            if not held_out:
-                words = [w if w in paired else None for w in (END, *_words(text), END)]
-                times.update(zip(words, words[1:]))
-        found = [(before, word, n) for (before, word), n in times.items() if before is not None and word is not None]
-        if found:
-            before, word, n = zip(*found)
-            yield pa.record_batch({"before": pa.array(before, pa.binary()), "word": pa.array(word, pa.binary()), "n": pa.array(n, pa.int64())})
+def _pairs(paired: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often two of the ``paired`` words follow each other in texts; an end precedes every text."""
+    for part in _parts(batches):
+        words = _Words.of(part.column("text"))
+        number = words.numbers(paired)
+        after = number[words.order]
+        before = np.concatenate([number[-1:], after[:-1]])
+        both = (before >= 0) & (after >= 0)
+        pairs, times = np.unique(before[both] * len(paired) + after[both], return_counts=True)
+        if len(pairs):
+            before, after = (paired.take(pa.array(x)) for x in np.divmod(pairs, len(paired)))
+            yield pa.record_batch({"before": before, "word": after, "n": times})
 
 
 class Follower(NamedTuple):
@@ -405,13 +476,36 @@ def followers(pairs: Iterable[tuple[bytes, bytes, int]], known: dict[bytes, tupl
     return out
 
 
-def _in_order(words: list[bytes], frequent: dict[bytes, tuple[bool, float, float]], following: dict[bytes, Follower]) -> Iterator[float]:
-    """log10 probability of each word of a text after the one before it; none for words that are not frequent."""
-    found = following.get(END)
-    for word in words:
-        alone = frequent[word][2] if word in frequent else -inf
-        yield alone + found.words.get(word, found.others) if found else alone
-        found = following.get(word)
+class Frequent(NamedTuple):
+    """Frequent words with what is known of them; a last entry of every array but ``pairs`` stands for all other words.
+
+    ``pairs`` holds, in order, the number of the word before times the arrays' length plus the follower's number.
+    """
+
+    words: pa.Array
+    known: np.ndarray
+    base: np.ndarray
+    alone: np.ndarray
+    pairs: np.ndarray
+    followed: np.ndarray
+    others: np.ndarray
+
+    @classmethod
+    def of(cls, frequent: dict[bytes, tuple[bool, float, float]], following: dict[bytes, Follower]) -> Frequent:
+        number = {word: i for i, word in enumerate(frequent)}
+        known, base, alone = (np.array(x) for x in zip(*frequent.values(), (False, 0.0, -inf)))
+        others = np.zeros(len(known))
+        for word, found in following.items():
+            others[number[word]] = found.others
+        pairs = sorted((number[b] * len(known) + number[w], x) for b, found in following.items() for w, x in found.words.items())
+        places, followed = zip(*pairs, (len(known) ** 2, 0.0))
+        return cls(pa.array(frequent, pa.binary()), known, base, alone, np.array(places), np.array(followed), others)
+
+    def in_order(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after the one before it; none for words that are not frequent."""
+        pair = before * len(self.known) + word
+        place = np.searchsorted(self.pairs, pair)
+        return self.alone[word] + np.where(self.pairs[place] == pair, self.followed[place], self.others[before])
 
 
 def _key(word: bytes) -> int:
@@ -422,39 +516,36 @@ def _scored_texts(
     model: Model, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each text's score, its sums over frequent words, and its other words' keys and counts."""
-    task, row = TaskContext.get().partitionId() << 40, 0
-    kind = pa.list_(pa.struct({"key": pa.int64(), "times": pa.int64()}))
-    mixer, (frequent, following) = model.mixer(), shared.value
+    row = TaskContext.get().partitionId() << 40
+    mixer, frequent = model.mixer(), shared.value
     for part in _parts(batches):
-        out: list[dict] = []
-        texts, by_word = [], array("d")
-        for text in part.column("text").to_pylist():
-            words = _words(text)
-            words.append(END)
-            texts.append(SPACE.join(words))
-            by_word.extend(_in_order(words, frequent, following))
-            known, base, rest = 0, 0.0, []
-            for word, n in Counter(words).items():
-                if found := frequent.get(word):
-                    known += n * found[0]
-                    base += n * found[1]
-                else:
-                    rest.append({"key": _key(word), "times": n})
-            out.append({"row": task + row, "n_tokens": len(words), "n_known": known, "base": base, "rest": rest})
-            row += 1
-        columns = {name: pa.array([x[name] for x in out]) for name in ("row", "n_tokens", "n_known", "base")}
-        spelled = np.concatenate([mixer.spell(*run) for run in _runs(b"".join(texts), BYTES_AT_ONCE)])
-        both = (np.logaddexp(spelled * log(10), np.frombuffer(by_word) * log(10)) - log(2)) / log(10)
+        words = _Words.of(part.column("text"))
+        number = words.numbers(frequent.words)
+        own = number[words.order]
+        by_word = frequent.in_order(np.concatenate([number[-1:], own[:-1]]), own)
+        spelled = np.concatenate([mixer.spell(*run) for run in _runs(words.running(), BYTES_AT_ONCE)])
+        both = (np.logaddexp(spelled * log(10), by_word * log(10)) - log(2)) / log(10)
+        starts = np.cumsum(words.sizes) - words.sizes
+        rare, text = np.flatnonzero(number < 0), np.repeat(np.arange(part.num_rows), words.sizes)
+        keys = np.zeros(len(number), np.int64)
+        keys[rare] = [_key(w) for w in words.different.take(pa.array(rare)).to_pylist()]
+        found, times = np.unique((text * len(number) + words.order)[own < 0], return_counts=True)
+        text, word = np.divmod(found, len(number))
+        rest = pa.StructArray.from_arrays([pa.array(keys[word]), pa.array(times)], ["key", "times"])
         yield pa.record_batch(
             {
                 "doc_id": part.column("doc_id"),
                 "held_out": part.column("held_out"),
-                **columns,
-                "score": np.add.reduceat(both, np.cumsum([0, *(x["n_tokens"] for x in out[:-1])])),
-                "n_bytes": pa.array([len((t or "").encode()) for t in part.column("text").to_pylist()]),
-                "rest": pa.array([x["rest"] for x in out], kind),
+                "row": row + np.arange(part.num_rows),
+                "n_tokens": words.sizes,
+                "n_known": np.add.reduceat(frequent.known[own].astype(np.int64), starts),
+                "base": np.add.reduceat(frequent.base[own], starts),
+                "score": np.add.reduceat(both, starts),
+                "n_bytes": pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64()),
+                "rest": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32), rest),
             }
         )
+        row += part.num_rows
 
 
 def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -483,25 +574,26 @@ def score_texts(documents: DataFrame, held_out: str, text: str = "text", key: st
         words.mapInArrow(partial(_keyed, smallest), "word binary, key long, n long, `all` long, known boolean, base double"),
         "keyed-words",
     ).withColumn("alone", F.log10("n") + smallest)
-    common = F.col("all") >= max(2, FREQUENT_SHARE * size["all"])
+    often = F.col("n") >= max(2, PAIRED_SHARE * size.tokens)
+    common = often | (F.col("all") >= max(2, FREQUENT_SHARE * size["all"]))
     frequent = {
         bytes(r.word): (r.known, r.base, -inf if r.alone is None else r.alone)
         for r in keyed.filter(common).select("word", "known", "base", "alone").toLocalIterator()
     }
     paired = {
         bytes(r.word): (r.n, r.alone)
-        for r in keyed.filter(F.col("n") >= max(2, PAIRED_SHARE * size.tokens)).select("word", "n", "alone").toLocalIterator()
+        for r in keyed.filter(often).select("word", "n", "alone").toLocalIterator()
     }
-    names = frozenset(paired)
     pairs = (
-        rows.select("text", "held_out")
-        .mapInArrow(lambda batches: _pairs(names, batches), "before binary, word binary, n long")
+        rows.filter("not held_out")
+        .select("text")
+        .mapInArrow(partial(_pairs, pa.array(paired, pa.binary())), "before binary, word binary, n long")
         .groupBy("before", "word")
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= max(2, PAIR_SHARE * size.tokens))
     )
     following = followers(((bytes(r.before), bytes(r.word), r.n) for r in pairs.toLocalIterator()), paired)
-    shared = rows.sparkSession.sparkContext.broadcast((frequent, following))
+    shared = rows.sparkSession.sparkContext.broadcast(Frequent.of(frequent, following))
     texts = stored(
         rows.mapInArrow(
             partial(_scored_texts, train(rows.filter("not held_out")), shared),

@@ -5,9 +5,10 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starmart.llm.context_mixing import END, SLOTS, Mixer, _runs, document_scores, followers, score_texts
+from starmart.llm.context_mixing import END, SLOTS, Mixer, _runs, _spelled, _turns, _Words, document_scores, followers, score_texts
 from starmart.sources.tables import read_table
 
 
@@ -91,3 +92,22 @@ def test_texts_cut_into_runs_are_spelled_as_whole():
     assert np.concatenate([mixer.spell(*run) for run in _runs(text, 4)]) == pytest.approx(whole)
     assert whole[-5:-2] == pytest.approx(mixer.spell(b"of it \n"))  # other texts don't matter
     assert whole[2] != pytest.approx(mixer.spell(b"cab ")[0])  # the words before do
+
+
+def test_each_context_is_looked_up_once_for_each_byte_after_it():
+    text = b"an old man and an old cat \n" * 50
+    turns = _turns(_spelled(text))
+    for k, found in enumerate(turns[:-1], 1):
+        # A text begins without the one before it.
+        line = text[:28]
+        assert found.slots.shape[1] == len({line[max(0, i - k) : i + 1].rjust(k + 1, b"\0") for i in range(len(line))})
+    assert all(np.packbits(t.bits, axis=0)[0][t.at].tobytes() == text for t in turns)
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    texts = [None, "", " \t\n", "A b\x0bC\x0c\rb ", "\u00c9T\u00c9\u00a0x\x1cy \u2003 \x00"]
+    words = _Words.of(pa.array(texts))
+    plain = [[*(t or "").encode().lower().split(), END] for t in texts]
+    assert [words.different[i].as_py() for i in words.order] == [w for text in plain for w in text]
+    assert words.sizes.tolist() == [len(text) for text in plain]
+    assert words.running() == b"".join(b" ".join(text) for text in plain)
