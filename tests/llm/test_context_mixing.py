@@ -95,11 +95,10 @@ def test_texts_cut_into_runs_are_spelled_as_whole():
 
 
 def test_each_context_is_looked_up_once_for_each_byte_after_it():
-    text = b"an old man and an old cat \n" * 50
+    line = b"an old man and an old cat \n"
+    text = line * 50
     turns = _turns(_spelled(text))
-    for k, found in enumerate(turns[:-1], 1):
-        # A text begins without the one before it.
-        line = text[:28]
+    for k, found in enumerate(turns[:-1], 1):  # texts begin without the one before
         assert found.slots.shape[1] == len({line[max(0, i - k) : i + 1].rjust(k + 1, b"\0") for i in range(len(line))})
     assert all(np.packbits(t.bits, axis=0)[0][t.at].tobytes() == text for t in turns)
 
