@@ -143,19 +143,23 @@ class Turns(NamedTuple):
 
 
 def _turns(spelled: Spelled) -> list[Turns]:
-    """The turns of every context.  Far fewer than the bytes, they are looked up and counted in their place."""
-    byte, before, recent = spelled.last & np.uint64(255), spelled.last >> np.uint64(8), _recent(spelled.last).astype(np.uint64)
-    out = []
-    for k, length in enumerate(ORDERS):
-        # Turns are numbered in the order of the bytes before, as the bytes themselves are.
-        order, begins = _sorted((recent >> np.uint64(32 - 8 * length) << np.uint64(32)) | (byte << np.uint64(24)))
-        first = order[begins]
-        context = ((before[first] & np.uint64((1 << 8 * length) - 1)) + np.uint64(1)) * A
-        out.append(Turns(*_slots(byte[first], context, k), _numbered(order, begins, np.arange(len(begins)))))
-    order, begins = _sorted((spelled.beginning * A + byte) * B)
-    alike, rank = _ranked(order[begins])
-    first = order[begins[alike]]
-    return [*out, Turns(*_slots(byte[first], spelled.beginning[first], len(ORDERS)), _numbered(order, begins, rank))]
+    """The turns of every context.  Far fewer than the bytes, they are looked up and counted in their place.
+
+    Nearly every beginning of a word differs from byte to byte, so its turns are the bytes themselves.
+    """
+    at = np.arange(len(spelled.last))
+    out = [Turns(*_slots(spelled.last & np.uint64(255), spelled.beginning, len(ORDERS)), at)]
+    last = spelled.last
+    for k in reversed(range(len(ORDERS))):
+        # A shorter context's turns are found among those of the longer one, in the order of the bytes before.
+        length, byte = ORDERS[k], last & np.uint64(255)
+        recent = _recent(last).astype(np.uint64) >> np.uint64(32 - 8 * length)
+        order, begins = _sorted((recent << np.uint64(32)) | (byte << np.uint64(24)))
+        at = _numbered(order, begins, np.arange(len(begins))).take(at, mode="clip")
+        last = last[order[begins]]
+        context = ((last >> np.uint64(8) & np.uint64((1 << 8 * length) - 1)) + np.uint64(1)) * A
+        out.append(Turns(*_slots(last & np.uint64(255), context, k), at))
+    return out[::-1]
 
 
 def _slots(byte: np.ndarray, context: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
